@@ -240,12 +240,19 @@ def read_docs(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/{DOCS}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return (
-        spark.read.option("basePath", path)
-        .option("pathGlobFilter", "*.parquet")
-        .parquet(path)
-        .select(*[F.col(f.name).cast(f.dataType) for f in schema])
-    )
+    from pyspark.errors import AnalysisException
+
+    try:
+        found = (
+            spark.read.option("basePath", path)
+            .option("pathGlobFilter", "*.parquet")
+            .parquet(path)
+        )
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)  # a docs folder with no data files
+    return found.select(*[F.col(f.name).cast(f.dataType) for f in schema])
 
 
 def read_postings(spark: SparkSession, root: str) -> DataFrame:
