@@ -118,3 +118,21 @@ def test_compact_exact_file_counts(spark, scratch):
     out = ix.compact(df, scratch + "/packed", cap=10, order=["shard", "doc_no"], salts=3)
     counts = {r.date: (r.n_docs, r.n_files) for r in ix.file_counts(out).collect()}
     assert counts == {"2021-03-12-01": (25, 3), "2021-03-12-02": (1, 1)}
+
+
+def test_request_paths_agree(spark, scratch):
+    from hourglass.plans import requests as R
+
+    texts = ["coconut oil", "banana split", "coconut", "mango coconut oil", "oil", None, "bananas"]
+    df = records(spark, [(i, t, H1 + (i % 2) * 3600000) for i, t in enumerate(texts)]).drop("date")
+    docs = ix.write_index(df, scratch)
+    reqs = [
+        {"request_id": 1, "kind": "prefix", "field": "text", "terms": ["ban"], "start_hour": None, "end_hour": None},
+        {"request_id": 2, "kind": "terms", "field": "text", "terms": ["oil", "mango"], "start_hour": "2021-03-12-01", "end_hour": "2021-03-12-01"},
+        {"request_id": 3, "kind": "wildcard", "field": "text", "terms": ["co*t"], "start_hour": None, "end_hour": None},
+    ]
+    a = sorted(tuple(r) for r in R.match(docs, reqs).collect())
+    b = sorted(tuple(r) for r in R.match(docs, reqs, token_kinds_by_vocabulary=True).collect())
+    assert a == b
+    assert sorted(r[1] for r in a if r[0] == 1) == [1, 6]
+    assert sorted(r[1] for r in a if r[0] == 2) == [0, 4]
