@@ -30,8 +30,27 @@ def tokens_column(field: str = "text") -> str:
     return "tokens" if field == "text" else f"{field}_tokens"
 
 
+def column_ref(name: str) -> Column:
+    """``F.col(name)``, reused within one Spark context.
+
+    Columns are immutable and building one costs a round trip to the JVM,
+    which adds up over the thousands of predicates of a request log.
+    """
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    refs = getattr(sc, "_hourglass_column_refs", None)
+    if refs is None:
+        refs = {}
+        sc._hourglass_column_refs = refs
+    ref = refs.get(name)
+    if ref is None:
+        ref = refs[name] = F.col(name)
+    return ref
+
+
 def _toks(field: str) -> Column:
-    return F.col(tokens_column(field))
+    return column_ref(tokens_column(field))
 
 
 def _lit_array(values: Iterable[str]) -> Column:
@@ -88,8 +107,8 @@ def term(value: str, field: str = "text") -> Column:
 def keyword(field: str, value: str) -> Column:
     """A keyword field equals ``value`` exactly; for list fields, an element does."""
     if field in KEYWORD_ARRAY_FIELDS:
-        return _never_null(F.array_contains(F.col(field), F.lit(value)))
-    return _never_null(F.col(field) == F.lit(value))
+        return _never_null(F.array_contains(column_ref(field), F.lit(value)))
+    return _never_null(column_ref(field) == F.lit(value))
 
 
 def term_set(values: Iterable[str], field: str = "text") -> Column:
@@ -197,7 +216,7 @@ def numeric_range(field: str, lo: int, hi: int) -> Column:
     """A numeric field lies in the closed range [lo, hi]."""
     if lo > hi:
         return match_none()
-    return _never_null(F.col(field).between(F.lit(lo), F.lit(hi)))
+    return _never_null(column_ref(field).between(F.lit(lo), F.lit(hi)))
 
 
 def numeric_set(field: str, values: Iterable[int]) -> Column:
@@ -205,12 +224,12 @@ def numeric_set(field: str, values: Iterable[int]) -> Column:
     vals = list(dict.fromkeys(values))
     if not vals:
         return match_none()
-    return _never_null(F.col(field).isin(*vals))
+    return _never_null(column_ref(field).isin(*vals))
 
 
 def exists(field: str) -> Column:
     """The field has a value; a list field must hold at least one element."""
-    c = F.col(field)
+    c = column_ref(field)
     if field in KEYWORD_ARRAY_FIELDS:
         return _never_null(c.isNotNull() & (F.size(c) > 0))
     return c.isNotNull()

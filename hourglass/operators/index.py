@@ -78,6 +78,45 @@ def analyze(records: DataFrame, text_field: str = "text") -> DataFrame:
     )
 
 
+def to_documents(
+    records: DataFrame,
+    *,
+    text_fields: list[str],
+    keyword_fields: list[str] = (),
+    stored: list[str] = (),
+    as_text: list[str] = (),
+) -> DataFrame:
+    """Documents from records: the searchable and stored parts, chosen by name.
+
+    Each text field gets ``<field>_tokens`` (the analyzer's tokens); keyword
+    fields are kept whole, matched exactly and case-sensitively; stored fields
+    are kept as they are; each field of ``as_text`` is also indexed as its
+    decimal digits in ``<field>_text``.  ``date`` is kept (derived from
+    ``timestamp`` when absent) as the hour key.  Other columns are dropped.
+    """
+    from hourglass.sources.feed import with_hour
+
+    records = with_hour(records)
+    cols: list = []
+    seen: set[str] = set()
+
+    def keep(name):
+        if name not in seen:
+            seen.add(name)
+            cols.append(F.col(name))
+
+    for name in list(stored) + ["date"]:
+        keep(name)
+    for name in text_fields:
+        keep(name)
+        cols.append(tokens(name).alias(f"{name}_tokens"))
+    for name in keyword_fields:
+        keep(name)
+    for name in as_text:
+        cols.append(F.col(name).cast("string").alias(f"{name}_text"))
+    return records.select(*cols)
+
+
 # ---- schema file ------------------------------------------------------------------------
 
 

@@ -28,13 +28,16 @@ def hour_between(start_key: str | None, end_key: str | None, *, open_start: bool
 
     ``open_start`` excludes the start hour itself.
     """
-    cond = F.lit(True)
-    d = F.col("date")
+    from hourglass.functions.matching import column_ref
+
+    cond = None
+    d = column_ref("date")
     if start_key is not None:
-        cond = cond & ((d > F.lit(start_key)) if open_start else (d >= F.lit(start_key)))
+        cond = (d > F.lit(start_key)) if open_start else (d >= F.lit(start_key))
     if end_key is not None:
-        cond = cond & (d <= F.lit(end_key))
-    return cond
+        upper = d <= F.lit(end_key)
+        cond = upper if cond is None else cond & upper
+    return F.lit(True) if cond is None else cond
 
 
 def search_hour(docs: DataFrame, predicate: Column, *, hour: str) -> DataFrame:

@@ -151,16 +151,14 @@ def load_time_range(spark, tables_dir):
 
 def doc_project(spark, tables_dir):
     """Records as documents: text tokens, the author keyword, timestamp as digits."""
-    v = valid_rows(posts(spark, tables_dir))
-    return v.select(
-        "post_id",
-        "timestamp",
-        "date",
-        "text",
-        tokens("text").alias("text_tokens"),
-        "author",
-        F.col("timestamp").cast("string").alias("timestamp_text"),
+    docs = ix.to_documents(
+        valid_rows(posts(spark, tables_dir)),
+        text_fields=["text"],
+        keyword_fields=["author"],
+        stored=["post_id", "timestamp", "text"],
+        as_text=["timestamp"],
     )
+    return docs.select("post_id", "timestamp", "date", "text", "text_tokens", "author", "timestamp_text")
 
 
 def doc_restore(spark, tables_dir):
@@ -495,14 +493,25 @@ def _requests(spark, tables_dir):
     return read_search_requests(spark, table(tables_dir, "search_requests"))
 
 
+def _index_postings(spark, tables_dir):
+    return ix.read_postings(spark, feed_index(spark, tables_dir))
+
+
 def batch_search_requests(spark, tables_dir):
+    """Every hit of every accepted request in the log, through the feed index."""
     accepted = requests.collect_accepted(_requests(spark, tables_dir))
-    return requests.match(indexed_docs(spark, tables_dir), accepted)
+    return requests.match(
+        indexed_docs(spark, tables_dir), accepted, postings=_index_postings(spark, tables_dir)
+    )
 
 
 def request_hit_counts(spark, tables_dir):
     reqs = _requests(spark, tables_dir)
-    hits = requests.match(indexed_docs(spark, tables_dir), requests.collect_accepted(reqs))
+    hits = requests.match(
+        indexed_docs(spark, tables_dir),
+        requests.collect_accepted(reqs),
+        postings=_index_postings(spark, tables_dir),
+    )
     return requests.hit_counts(reqs, hits)
 
 
@@ -510,7 +519,9 @@ def request_top_k(spark, tables_dir):
     reqs = _requests(spark, tables_dir)
     accepted = requests.collect_accepted(reqs)
     docs = indexed_docs(spark, tables_dir)
-    hits = requests.match(docs, accepted, columns=("post_id", "date", "tokens"))
+    hits = requests.match(
+        docs, accepted, columns=("post_id", "date", "tokens"), postings=_index_postings(spark, tables_dir)
+    )
     return requests.first_pages(docs, reqs, accepted, hits)
 
 

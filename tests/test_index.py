@@ -130,9 +130,17 @@ def test_request_paths_agree(spark, scratch):
         {"request_id": 1, "kind": "prefix", "field": "text", "terms": ["ban"], "start_hour": None, "end_hour": None},
         {"request_id": 2, "kind": "terms", "field": "text", "terms": ["oil", "mango"], "start_hour": "2021-03-12-01", "end_hour": "2021-03-12-01"},
         {"request_id": 3, "kind": "wildcard", "field": "text", "terms": ["co*t"], "start_hour": None, "end_hour": None},
+        {"request_id": 4, "kind": "phrase", "field": "text", "terms": ["coconut", "oil"], "slop": 0, "start_hour": None, "end_hour": None},
+        {"request_id": 5, "kind": "bool", "field": "text", "terms": ["coconut"], "must_not": ["mango"], "start_hour": None, "end_hour": None},
+        {"request_id": 6, "kind": "all", "field": "text", "terms": [], "start_hour": "2021-03-12-02", "end_hour": None},
     ]
     a = sorted(tuple(r) for r in R.match(docs, reqs).collect())
-    b = sorted(tuple(r) for r in R.match(docs, reqs, token_kinds_by_vocabulary=True).collect())
+    b = sorted(tuple(r) for r in R.match(docs, reqs, candidates_by_term=False).collect())
+    c = sorted(tuple(r) for r in R.match(docs, reqs, postings=ix.read_postings(spark, scratch)).collect())
+    assert a == c
     assert a == b
     assert sorted(r[1] for r in a if r[0] == 1) == [1, 6]
     assert sorted(r[1] for r in a if r[0] == 2) == [0, 4]
+    assert sorted(r[1] for r in a if r[0] == 4) == [0, 3]
+    assert sorted(r[1] for r in a if r[0] == 5) == [0, 2]
+    assert sorted(r[1] for r in a if r[0] == 6) == [1, 3, 5]
