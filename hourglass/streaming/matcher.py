@@ -32,7 +32,9 @@ def start_request_matcher(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     docs = analyze(feed.valid_rows(reader.parquet(source)))
-    hits = match(docs, accepted)
+    # Each micro-batch is tested row by row: the stream has no postings, and
+    # a streaming plan cannot join the batch tables of term candidates.
+    hits = match(docs, accepted, candidates_by_term=False)
     writer = (
         hits.writeStream.format("parquet")
         .option("path", output)
