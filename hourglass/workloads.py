@@ -516,293 +516,15 @@ def request_hit_counts(spark, tables_dir):
 
 
 def request_top_k(spark, tables_dir):
+    """The first ranked page of every accepted request in the log."""
     reqs = _requests(spark, tables_dir)
     accepted = requests.collect_accepted(reqs)
     docs = indexed_docs(spark, tables_dir)
+    postings = _index_postings(spark, tables_dir)
     hits = requests.match(
-        docs, accepted, columns=("post_id", "date", "tokens"), postings=_index_postings(spark, tables_dir)
+        docs.withColumn("_dl", F.size("tokens")),
+        accepted,
+        columns=("post_id", "date", "_key", "_dl"),
+        postings=postings,
     )
-    return requests.first_pages(docs, reqs, accepted, hits)
-
-
-
-# ---- reference SQL ------------------------------------------------------------------------------
-#
-# DuckDB statements stating what each query above returns, over the same
-# tables registered as views under their names.  They restate the rules
-# (validity, tokens, hour keys) independently of the Spark code, and tests
-# compare both.  Queries whose result is not fixed (file layout, estimates)
-# or that need a character-level edit distance have none.
-
-# The analyzer's pattern as a SQL string literal body (quotes doubled).
-_PATTERN_SQL = TOKEN_PATTERN.replace("'", "''")
-_TOKENS_SQL = f"regexp_extract_all(lower(coalesce(text, '')), '{_PATTERN_SQL}')"
-_VALID_SQL = (
-    "\"timestamp\" IS NOT NULL AND \"date\" IS NOT NULL"
-    " AND regexp_full_match(\"date\", '[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}')"
-    " AND try_strptime(\"date\", '%Y-%m-%d-%H') IS NOT NULL"
-)
-_DOCS_SQL = f"(SELECT *, {_TOKENS_SQL} AS tokens FROM posts WHERE {_VALID_SQL})"
-_HIT_COLS = 'post_id, author, text, "timestamp", "date"'
-_HOUR_SQL = "strftime(make_timestamp({c} * 1000), '%Y-%m-%d-%H')"
-
-
-def _has(term: str) -> str:
-    return f"list_contains(tokens, '{term}')"
-
-
-def _hits_sql(where: str) -> str:
-    return f"SELECT {_HIT_COLS} FROM {_DOCS_SQL} d WHERE {where}"
-
-
-def _ms(t: dt.datetime) -> int:
-    return int(t.timestamp() * 1000)
-
-
-_RESTORED_SQL = (
-    "(SELECT shard, \"date\", doc_no,"
-    " list_filter(fields, lambda f: f.name = 'text')[1].value AS text,"
-    " CASE WHEN regexp_full_match(list_filter(fields, lambda f: f.name = 'timestamp')[1].value, '-?[0-9]+')"
-    " THEN TRY_CAST(list_filter(fields, lambda f: f.name = 'timestamp')[1].value AS BIGINT) END AS \"timestamp\","
-    " CASE WHEN regexp_full_match(list_filter(fields, lambda f: f.name = 'post_id')[1].value, '-?[0-9]+')"
-    " THEN TRY_CAST(list_filter(fields, lambda f: f.name = 'post_id')[1].value AS BIGINT) END AS post_id,"
-    " list_filter(fields, lambda f: f.name = 'author')[1].value AS author"
-    " FROM shard_docs)"
-)
-
-_INDEX_ROWS_SQL = f'SELECT post_id, "date", "timestamp", text, tokens FROM {_DOCS_SQL} d'
-
-SOURCE_TIME_WINDOW_SQL = (
-    f'SELECT * FROM posts WHERE "timestamp" >= {_ms(WINDOW_START)} AND "timestamp" < {_ms(WINDOW_END)}'
-)
-INDEX_WRITE_HOURLY_SQL = _INDEX_ROWS_SQL
-INDEX_APPEND_SQL = _INDEX_ROWS_SQL
-INDEX_STREAM_SQL = _INDEX_ROWS_SQL
-INDEX_COMPACT_SQL = (
-    'SELECT "date", count(*) AS n_docs, count(DISTINCT shard) AS shards_before,'
-    f" CAST(ceil(count(*) / {COMPACT_CAP}) AS BIGINT) AS files_after FROM shard_docs GROUP BY \"date\""
-)
-INDEX_CATALOG_SQL = (
-    'WITH s AS (SELECT "date", shard, count(*) AS n FROM shard_docs GROUP BY ALL)'
-    ' SELECT "date", count(*) AS n_shards, sum(n)::BIGINT AS n_docs, max(n) AS max_shard_docs,'
-    ' count(*) FILTER (WHERE n > 1000) AS over_cap FROM s GROUP BY "date"'
-)
-INDEX_POSTINGS_SQL = (
-    f'WITH d AS (SELECT DISTINCT post_id, "date", tokens FROM {_DOCS_SQL} x),'
-    ' u AS (SELECT "date", post_id, unnest(tokens) AS term, unnest(range(len(tokens))) AS pos FROM d)'
-    " SELECT \"date\", 'text' AS field, term, post_id, CAST(list_sort(list(DISTINCT pos)) AS INTEGER[]) AS positions"
-    " FROM u GROUP BY ALL"
-)
-LOAD_TIME_RANGE_SQL = (
-    f"SELECT {_HIT_COLS} FROM {_DOCS_SQL} d WHERE \"date\" > '2026-02-03-05' AND \"date\" <= '2026-02-05-03'"
-)
-DOC_PROJECT_SQL = (
-    f'SELECT post_id, "timestamp", "date", text, tokens AS text_tokens, author,'
-    f' CAST("timestamp" AS VARCHAR) AS timestamp_text FROM {_DOCS_SQL} d'
-)
-DOC_RESTORE_SQL = (
-    f'SELECT shard, doc_no, text, "timestamp", {_HOUR_SQL.format(c=chr(34) + "timestamp" + chr(34))} AS "date"'
-    f" FROM {_RESTORED_SQL} r"
-)
-INDEX_WINDOW_JOB_SQL = (
-    f'{_INDEX_ROWS_SQL} WHERE "timestamp" >= {_ms(JOB_WINDOW[0])} AND "timestamp" < {_ms(JOB_WINDOW[1])}'
-    " AND \"date\" BETWEEN '2026-02-10-00' AND '2026-02-10-23'"
-)
-INDEX_BACKFILL_SQL = (
-    f"{_INDEX_ROWS_SQL} WHERE \"date\" >= '{BACKFILL_FROM}'"
-    ' AND "date" NOT IN (SELECT DISTINCT "date" FROM shard_docs)'
-)
-INDEX_SCHEDULE_REPLAY_SQL = (
-    "WITH ok AS (SELECT * FROM index_windows WHERE calc_start % 3600000 = 0 AND calc_end % 3600000 = 0"
-    " AND calc_start < calc_end),"
-    " h AS (SELECT window_id, launched_ts, calc_start, calc_end,"
-    " unnest(generate_series(calc_start, calc_end - 3600000, 3600000)) AS hms FROM ok),"
-    f" hk AS (SELECT *, {_HOUR_SQL.format(c='hms')} AS hour FROM h),"
-    " last AS (SELECT * FROM hk QUALIFY row_number() OVER (PARTITION BY hour ORDER BY launched_ts DESC, window_id DESC) = 1)"
-    f' SELECT l.window_id, d.post_id, d."date", d."timestamp", d.text FROM {_DOCS_SQL} d'
-    ' JOIN last l ON d."date" = l.hour AND d."timestamp" >= l.calc_start AND d."timestamp" < l.calc_end'
-)
-INDEX_LATE_APPEND_SQL = (
-    'WITH d AS (SELECT post_id, "date", "timestamp", ingest_ts,'
-    " epoch_us(ingest_ts) // 1000 - (epoch_ms(strptime(\"date\", '%Y-%m-%d-%H')) + 3600000) AS lateness_ms"
-    f" FROM posts WHERE {_VALID_SQL}) SELECT * FROM d WHERE lateness_ms > 3600000"
-)
-LEGACY_INDEX_MIGRATE_SQL = (
-    "SELECT shard, doc_no, text, \"timestamp\", post_id, author,"
-    f' {_HOUR_SQL.format(c=chr(34) + "timestamp" + chr(34))} AS "date", {_TOKENS_SQL} AS tokens'
-    f' FROM {_RESTORED_SQL} r WHERE "timestamp" IS NOT NULL'
-)
-SEARCH_EXPORT_SQL = _hits_sql(f"\"date\" BETWEEN '{FIRST_HOUR}' AND '{LAST_HOUR}' AND {_has(COMMON_TERM)}")
-SEARCH_HOUR_SQL = _hits_sql(f"\"date\" = '{BUSY_HOUR}' AND {_has(COMMON_TERM)}")
-SEARCH_TIMELINE_SQL = _hits_sql(f"\"date\" BETWEEN '2026-02-03-05' AND '2026-02-05-03' AND {_has(COMMON_TERM)}")
-SEARCH_DRAIN_SQL = _hits_sql(_has("the"))
-SEARCH_INDEXED_SQL = _hits_sql(
-    f"\"date\" BETWEEN '{FIRST_HOUR}' AND '2026-02-09-23' AND list_has_any(tokens, {RARE_TERMS!r})"
-)
-MATCH_ALL_SQL = _hits_sql("true")
-MATCH_NONE_SQL = _hits_sql("false")
-MATCH_TERM_SQL = _hits_sql(_has(COMMON_TERM))
-MATCH_KEYWORD_SQL = _hits_sql("author = 'dailyfeed_relay' OR coalesce(list_contains(hashtags, 'Klemeke'), false)")
-MATCH_BOOL_SQL = _hits_sql(
-    f"{_has(COMMON_TERM)} AND ({_has('ombra')} OR {_has('lesk')}) AND NOT {_has('tarnak')} AND NOT {_has('morrel')}"
-)
-MATCH_MIN_SHOULD_SQL = _hits_sql(
-    " + ".join(f"CAST({_has(t)} AS INTEGER)" for t in ["velmora", "ombra", "lesk", "tarnak"]) + " >= 2"
-)
-MATCH_TERM_SET_SQL = _hits_sql(f"list_has_any(tokens, {RARE_TERMS!r})")
-_POS = "range(1, len(tokens) + 1)"
-MATCH_PHRASE_SQL = _hits_sql(
-    f"len(list_filter({_POS}, lambda i: tokens[i] = 'ombra' AND tokens[i + 1] = 'lesk')) > 0"
-)
-MATCH_PHRASE_SLOP_SQL = (
-    f"WITH p AS (SELECT *, list_filter({_POS}, lambda i: tokens[i] = 'lesk') AS pa,"
-    f" list_filter({_POS}, lambda i: tokens[i] = 'ombra') AS pb FROM {_DOCS_SQL} d)"
-    f" SELECT {_HIT_COLS} FROM p WHERE len(list_filter(pa, lambda i: len(list_filter(pb,"
-    " lambda j: abs((i - 1) - (j - 2)) <= 2)) > 0)) > 0"
-)
-MATCH_MULTI_PHRASE_SQL = _hits_sql(
-    f"len(list_filter({_POS}, lambda i: tokens[i] IN ('ombra', 'five') AND tokens[i + 1] IN ('lesk', 'stories'))) > 0"
-)
-MATCH_PREFIX_SQL = _hits_sql("len(list_filter(tokens, lambda x: starts_with(x, 'velm'))) > 0")
-MATCH_WILDCARD_SQL = _hits_sql("len(list_filter(tokens, lambda x: regexp_full_match(x, 'v.l.*a'))) > 0")
-MATCH_REGEXP_SQL = _hits_sql(f"len(list_filter(tokens, lambda x: regexp_full_match(x, '{REGEXP}'))) > 0")
-MATCH_TERM_RANGE_SQL = _hits_sql(
-    f"len(list_filter(tokens, lambda x: x >= '{RANGE_LO}' AND x < '{RANGE_HI}')) > 0"
-)
-MATCH_NUMERIC_SQL = _hits_sql("likes BETWEEN 10 AND 50")
-MATCH_EXISTS_SQL = _hits_sql("reply_to IS NOT NULL")
-MATCH_SPAN_NEAR_SQL = (
-    f"WITH p AS (SELECT *, list_filter({_POS}, lambda i: tokens[i] = 'ombra') AS pa,"
-    f" list_filter({_POS}, lambda i: tokens[i] IN ('stories', 'today')) AS pb,"
-    f" list_filter({_POS}, lambda i: tokens[i] = 'five') AS px FROM {_DOCS_SQL} d)"
-    f" SELECT {_HIT_COLS} FROM p WHERE len(list_filter(pa, lambda i: len(list_filter(pb,"
-    " lambda j: j > i AND (j - i + 1) - 2 <= 2"
-    " AND len(list_filter(px, lambda k: k >= i AND k <= j)) = 0)) > 0)) > 0"
-)
-MATCH_SPAN_FIRST_SQL = _hits_sql(f"list_contains(tokens[1:5], '{COMMON_TERM}')")
-MATCH_CUSTOM_SQL = _hits_sql(f"len(tokens) > 30 AND likes >= 5 AND NOT {_has(COMMON_TERM)}")
-
-_RECORDS_SQL = f"(SELECT DISTINCT post_id, tokens FROM {_DOCS_SQL} x)"
-_STATS_SQL = (
-    f"(SELECT count(*) FILTER (WHERE len(tokens) > 0) AS n, sum(len(tokens)) AS l FROM {_RECORDS_SQL} r)"
-)
-
-
-def _bm25_sql(terms: list[str], boosts: list[float] | None = None) -> str:
-    boosts = boosts or [1.0] * len(terms)
-    parts = []
-    for t, b in zip(terms, boosts):
-        tf = f"len(list_filter(r.tokens, lambda x: x = '{t}'))"
-        df = f"(SELECT count(*) FROM {_RECORDS_SQL} q WHERE list_contains(q.tokens, '{t}'))"
-        idf = f"ln(1 + (s.n - {df} + 0.5) / ({df} + 0.5))"
-        norm = "(1 - 0.75 + 0.75 * len(r.tokens) / (s.l / s.n))"
-        parts.append(f"CASE WHEN {tf} > 0 THEN {b} * {idf} * {tf} / ({tf} + 1.2 * {norm}) ELSE 0 END")
-    return (
-        f"SELECT r.post_id, round({' + '.join(parts)}, 6) AS score FROM {_RECORDS_SQL} r, {_STATS_SQL} s"
-        f" WHERE list_has_any(r.tokens, {list(terms)!r})"
-    )
-
-
-RANK_BM25_SQL = _bm25_sql(RANK_TERMS)
-RANK_BOOST_SQL = _bm25_sql(RANK_TERMS, [2.0, 0.5, 1.5])
-RANK_CONSTANT_SQL = (
-    "SELECT post_id, round(CASE WHEN list_contains(tokens, 'velmora') THEN 1.0 ELSE 0 END"
-    " + CASE WHEN list_contains(tokens, 'ombra') THEN 2.5 ELSE 0 END"
-    " + CASE WHEN list_contains(tokens, 'tarnak') THEN 1.0 ELSE 0 END, 6) AS score"
-    f" FROM {_RECORDS_SQL} r WHERE list_has_any(tokens, {RANK_TERMS!r})"
-)
-SEARCH_TOP_K_SQL = (
-    f"SELECT CAST(row_number() OVER (ORDER BY score DESC, post_id) AS INTEGER) AS rank, post_id, score"
-    f" FROM ({RANK_BM25_SQL}) ORDER BY score DESC, post_id LIMIT {PAGE}"
-)
-SEARCH_AFTER_SQL = (
-    f"SELECT CAST(rn - {PAGE} AS INTEGER) AS rank, post_id, score FROM (SELECT *, row_number() OVER"
-    f" (ORDER BY score DESC, post_id) AS rn FROM ({RANK_BM25_SQL})) WHERE rn > {PAGE} AND rn <= {2 * PAGE}"
-)
-SEARCH_PAGE_WALK_SQL = (
-    f"SELECT CAST((rn - 1) // {PAGE} + 1 AS INTEGER) AS page, CAST((rn - 1) % {PAGE} + 1 AS INTEGER) AS rank,"
-    f" post_id, score FROM (SELECT *, row_number() OVER (ORDER BY score DESC, post_id) AS rn FROM ({RANK_BM25_SQL}))"
-)
-ANALYZE_TEXT_SQL = (
-    f"SELECT DISTINCT post_id, {_TOKENS_SQL} AS tokens, CAST(len({_TOKENS_SQL}) AS INTEGER) AS n_tokens FROM posts"
-)
-HOUR_KEY_SQL = (
-    f'SELECT DISTINCT post_id, "timestamp", {_HOUR_SQL.format(c=chr(34) + "timestamp" + chr(34))} AS hour_key'
-    ' FROM posts WHERE "timestamp" IS NOT NULL'
-)
-HOUR_KEY_PARSE_SQL = (
-    'SELECT DISTINCT post_id, "date", CASE WHEN "date" IS NOT NULL'
-    " AND regexp_full_match(\"date\", '[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}')"
-    " THEN try_strptime(\"date\", '%Y-%m-%d-%H') END AS hour_start FROM posts"
-)
-EPOCH_MILLIS_SQL = (
-    'SELECT DISTINCT post_id, make_timestamp("timestamp" * 1000) AS event_time,'
-    " epoch_us(ingest_ts) // 1000 AS ingest_ms FROM posts"
-)
-PARTITION_PATH_SQL = (
-    f"SELECT \"date\", 'date=' || \"date\" AS folder, count(*) AS n_rows FROM {_DOCS_SQL} d GROUP BY \"date\""
-)
-HOUR_KEY_CHECK_SQL = (
-    f"WITH p AS (SELECT DISTINCT post_id, \"timestamp\", \"date\" FROM posts),"
-    f" c AS (SELECT post_id, \"date\", {_HOUR_SQL.format(c=chr(34) + 'timestamp' + chr(34))} AS derived_hour,"
-    " CASE WHEN \"timestamp\" IS NULL THEN 'null_timestamp' WHEN \"date\" IS NULL THEN 'null_date'"
-    " WHEN NOT (regexp_full_match(\"date\", '[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}')"
-    " AND try_strptime(\"date\", '%Y-%m-%d-%H') IS NOT NULL) THEN 'malformed_date'"
-    f" WHEN \"date\" <> {_HOUR_SQL.format(c=chr(34) + 'timestamp' + chr(34))} THEN 'hour_mismatch' END AS problem FROM p)"
-    " SELECT post_id, problem, \"date\", derived_hour FROM c WHERE problem IS NOT NULL"
-)
-TERM_DICTIONARY_SQL = (
-    f'WITH r AS (SELECT DISTINCT post_id, "date", tokens FROM {_DOCS_SQL} x),'
-    ' u AS (SELECT post_id, "date", unnest(tokens) AS term FROM r),'
-    ' t AS (SELECT post_id, "date", term, count(*) AS tf FROM u GROUP BY ALL)'
-    ' SELECT term, count(*) AS df, sum(tf)::BIGINT AS cf, min("date") AS first_hour, max("date") AS last_hour'
-    " FROM t GROUP BY term"
-)
-UNION_HITS_SQL = (
-    f"SELECT 'legacy' AS source, post_id, text, \"timestamp\","
-    f" {_HOUR_SQL.format(c=chr(34) + 'timestamp' + chr(34))} AS \"date\""
-    f" FROM {_RESTORED_SQL} r WHERE \"timestamp\" IS NOT NULL AND list_contains({_TOKENS_SQL}, '{COMMON_TERM}')"
-    f" UNION ALL SELECT 'feed', post_id, text, \"timestamp\", \"date\" FROM {_DOCS_SQL} d"
-    f" WHERE \"date\" >= '{FEED_ONLY_FROM}' AND {_has(COMMON_TERM)}"
-)
-INDEX_COVERAGE_SQL = (
-    f'WITH f AS (SELECT "date", count(*) AS n_feed FROM {_DOCS_SQL} d GROUP BY "date"),'
-    ' l AS (SELECT "date", count(*) AS n_indexed FROM shard_docs GROUP BY "date"),'
-    ' b AS (SELECT "date" FROM f UNION SELECT "date" FROM l),'
-    " s AS (SELECT unnest(generate_series(min(epoch_ms(strptime(\"date\", '%Y-%m-%d-%H'))),"
-    " max(epoch_ms(strptime(\"date\", '%Y-%m-%d-%H'))), 3600000)) AS ms FROM b),"
-    f" h AS (SELECT {_HOUR_SQL.format(c='ms')} AS \"date\" FROM s)"
-    ' SELECT h."date", coalesce(n_feed, 0)::BIGINT AS n_feed, coalesce(n_indexed, 0)::BIGINT AS n_indexed,'
-    " CASE WHEN coalesce(n_indexed, 0) > 0 THEN 'indexed' WHEN coalesce(n_feed, 0) > 0 THEN 'pending'"
-    " ELSE 'empty' END AS status FROM h LEFT JOIN f USING (\"date\") LEFT JOIN l USING (\"date\")"
-)
-HITS_PER_HOUR_SQL = (
-    f'SELECT "date", count(*) AS n_records, count(*) FILTER (WHERE {_has(COMMON_TERM)}) AS n_hits'
-    f" FROM {_DOCS_SQL} d WHERE \"date\" BETWEEN '2026-02-10-00' AND '2026-02-10-23' GROUP BY \"date\""
-)
-LEGACY_MISFILED_DOCS_SQL = (
-    f"WITH r AS (SELECT shard, doc_no, \"date\", {_HOUR_SQL.format(c=chr(34) + 'timestamp' + chr(34))} AS own_hour"
-    f" FROM {_RESTORED_SQL} x WHERE \"timestamp\" IS NOT NULL)"
-    " SELECT shard, doc_no, \"date\", own_hour, CAST((epoch_ms(strptime(own_hour, '%Y-%m-%d-%H'))"
-    " - epoch_ms(strptime(\"date\", '%Y-%m-%d-%H'))) // 3600000 AS BIGINT) AS hours_off FROM r WHERE own_hour <> \"date\""
-)
-LEGACY_DUPLICATE_DOCS_SQL = (
-    'SELECT text, "timestamp", count(*) AS n_copies, count(DISTINCT shard) AS n_shards,'
-    f' count(DISTINCT "date") AS n_hours FROM {_RESTORED_SQL} r WHERE "timestamp" IS NOT NULL'
-    ' GROUP BY text, "timestamp" HAVING count(*) > 1'
-)
-INDEX_CONSOLIDATE_SQL = (
-    f"WITH l AS (SELECT 'legacy' AS origin, {_HOUR_SQL.format(c=chr(34) + 'timestamp' + chr(34))} AS \"date\","
-    f" \"timestamp\", text, post_id FROM {_RESTORED_SQL} r WHERE \"timestamp\" IS NOT NULL)"
-    " SELECT * FROM l UNION ALL SELECT 'feed', \"date\", \"timestamp\", text, post_id"
-    f" FROM {_DOCS_SQL} d WHERE \"date\" NOT IN (SELECT \"date\" FROM l)"
-)
-INDEX_AUDIT_SQL = (
-    f'WITH d AS (SELECT * FROM {_DOCS_SQL} x WHERE "timestamp" >= {_ms(FULL_SPAN[0])}'
-    f" AND \"timestamp\" < {_ms(FULL_SPAN[1])} AND \"date\" BETWEEN '2026-02-02-00' AND '2026-02-16-23'),"
-    ' t AS (SELECT DISTINCT "date", tokens, unnest(tokens) AS term FROM d),'
-    ' n AS (SELECT "date", count(*) AS n_doc_terms FROM t GROUP BY "date")'
-    ' SELECT "date", count(*) AS n_docs, coalesce(max(n.n_doc_terms), 0)::BIGINT AS n_doc_terms,'
-    " coalesce(max(n.n_doc_terms), 0)::BIGINT AS n_postings, 'ok' AS status"
-    ' FROM d LEFT JOIN n USING ("date") GROUP BY "date"'
-)
+    return requests.first_pages(docs, reqs, accepted, hits, postings)
