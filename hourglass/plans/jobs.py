@@ -173,6 +173,22 @@ def late_rows(posts: DataFrame, lag_ms: int = HOUR_MS) -> DataFrame:
     )
 
 
+def late_arrival_profile(posts: DataFrame, lag_ms: int = HOUR_MS) -> DataFrame:
+    """Per hour: valid records, those arriving more than ``lag_ms`` after the
+    hour ended, and the largest lateness, to size reindexing windows.
+
+    Copies of a record each count, as each copy is indexed.
+    """
+    valid = feed.valid_rows(posts)
+    hour_end = hour_start_millis("date") + F.lit(HOUR_MS)
+    lateness = instant_to_millis("ingest_ts") - hour_end
+    return valid.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(lateness > F.lit(lag_ms)).alias("n_late"),
+        F.max(F.greatest(lateness, F.lit(0))).alias("max_lateness_ms"),
+    )
+
+
 def append_late(posts: DataFrame, root: str, lag_ms: int = HOUR_MS) -> DataFrame:
     """Append late rows to their own (already indexed) hours and return them.
 

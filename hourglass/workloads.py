@@ -198,6 +198,11 @@ def index_late_append(spark, tables_dir):
     return jobs.append_late(p, root)
 
 
+def late_arrival_profile(spark, tables_dir):
+    """Per hour of the feed: records, late records (over an hour) and worst lateness."""
+    return jobs.late_arrival_profile(posts(spark, tables_dir))
+
+
 def legacy_index_migrate(spark, tables_dir):
     """Older documents as typed records, filed by their own hour in a new index."""
     root = new_work_dir(spark, "migrate")
@@ -631,6 +636,13 @@ INDEX_LATE_APPEND_SQL = (
     " epoch_us(ingest_ts) // 1000 - (epoch_ms(strptime(\"date\", '%Y-%m-%d-%H')) + 3600000) AS lateness_ms"
     f" FROM posts WHERE {_VALID_SQL}) SELECT * FROM d WHERE lateness_ms > 3600000"
 )
+LATE_ARRIVAL_PROFILE_SQL = (
+    'WITH d AS (SELECT "date", epoch_us(ingest_ts) // 1000'
+    " - (epoch_ms(strptime(\"date\", '%Y-%m-%d-%H')) + 3600000) AS lateness"
+    f" FROM posts WHERE {_VALID_SQL})"
+    ' SELECT "date", count(*) AS n_records, count(*) FILTER (WHERE lateness > 3600000) AS n_late,'
+    ' max(greatest(lateness, 0)) AS max_lateness_ms FROM d GROUP BY "date"'
+)
 LEGACY_INDEX_MIGRATE_SQL = (
     "SELECT shard, doc_no, text, \"timestamp\", post_id, author,"
     f' {_HOUR_SQL.format(c=chr(34) + "timestamp" + chr(34))} AS "date", {_TOKENS_SQL} AS tokens'
