@@ -459,3 +459,46 @@ def audit(spark: SparkSession, root: str) -> DataFrame:
         .otherwise(F.lit("stale"))
     )
     return out.withColumn("status", status).drop("_bad")
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this run created (never a caller's path)."""
+    p, fs = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def compact_index(spark: SparkSession, root: str, *, cap: int = DEFAULT_MAX_DOCS, hours: list[str] | None = None) -> DataFrame:
+    """Repack the docs of an index into ceil(n / cap) files per hour, in place.
+
+    The hours (all, or ``hours``) are first compacted into a staging folder
+    this call creates under the shared checkpoint folder; each staged file is
+    then written whole, by one task, into the index with dynamic partition
+    overwrite, so every compacted hour is replaced at once and other hours are
+    untouched.  The staging folder is removed afterwards.  Postings do not
+    depend on file layout and stay as they are.  Returns per-hour file counts.
+    """
+    from hourglass.session import new_work_dir
+
+    docs = read_docs(spark, root)
+    if hours is not None:
+        docs = docs.where(F.col("date").isin(*hours))
+    staging = new_work_dir(spark, "compact-staging")
+    try:
+        compact(docs, staging, cap=cap, order=["_key", "timestamp", "post_id"] if "post_id" in docs.columns else ["_key"])
+        staged = spark.read.option("basePath", staging).parquet(staging)
+        (
+            staged.withColumn("_file", F.col("_metadata.file_path"))
+            .repartition("date", "_file")
+            .sortWithinPartitions("date", "_file")
+            .drop("_file")
+            .select(*[f.name for f in docs.schema])
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", cap)
+            .partitionBy("date")
+            .parquet(f"{root}/{DOCS}")
+        )
+    finally:
+        _remove_own_folder(spark, staging)
+    return file_counts(read_docs(spark, root))

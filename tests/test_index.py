@@ -144,3 +144,14 @@ def test_request_paths_agree(spark, scratch):
     assert sorted(r[1] for r in a if r[0] == 4) == [0, 3]
     assert sorted(r[1] for r in a if r[0] == 5) == [0, 2]
     assert sorted(r[1] for r in a if r[0] == 6) == [1, 3, 5]
+
+
+def test_compact_index_in_place(spark, scratch):
+    df = records(spark, [(i, f"t{i % 7}", H1 + (i % 2) * 3600000) for i in range(45)]).drop("date")
+    ix.write_index(df, scratch, max_docs=4)
+    before = sorted((r.post_id, r.text) for r in ix.read_docs(spark, scratch).collect())
+    counts = {r.date: (r.n_docs, r.n_files) for r in ix.compact_index(spark, scratch, cap=10).collect()}
+    assert counts == {"2021-03-12-01": (23, 3), "2021-03-12-02": (22, 3)}
+    after = sorted((r.post_id, r.text) for r in ix.read_docs(spark, scratch).collect())
+    assert after == before
+    assert {r.status for r in ix.audit(spark, scratch).collect()} == {"ok"}
