@@ -53,6 +53,40 @@ def _toks(field: str) -> Column:
     return column_ref(tokens_column(field))
 
 
+# Predicates with array lambdas are written as Spark SQL text and parsed by
+# Spark in one call: building the same lambdas through the Python Column API
+# costs several JVM round trips each, which dominates compiling large request
+# logs.  Literals are escaped for Spark SQL string syntax.
+
+
+def sql_str(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_toks(field: str) -> str:
+    return "`" + tokens_column(field).replace("`", "``") + "`"
+
+
+def _sql_in(var: str, values: Sequence[str]) -> str:
+    vals = list(dict.fromkeys(values))
+    if len(vals) == 1:
+        return f"{var} = {sql_str(vals[0])}"
+    return f"{var} IN (" + ", ".join(sql_str(v) for v in vals) + ")"
+
+
+def _sql_positions(toks: str, var: str, values: Sequence[str]) -> str:
+    """SQL for the ascending positions whose token is one of ``values``."""
+    return (
+        f"filter(transform({toks}, ({var}, {var}_i) -> CASE WHEN {_sql_in(var, values)} THEN {var}_i END),"
+        f" {var}_p -> {var}_p IS NOT NULL)"
+    )
+
+
+def _sql_pred(sql: str) -> Column:
+    return F.coalesce(F.expr(sql), F.lit(False))
+
+
 def _lit_array(values: Iterable[str]) -> Column:
     vals = list(values)
     if not vals:
@@ -64,20 +98,6 @@ def _never_null(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def _positions(toks: Column, accept) -> Column:
-    """Ascending positions p whose token satisfies ``accept(token)``."""
-    return F.filter(
-        F.transform(toks, lambda t, i: F.when(accept(t), i)), lambda p: p.isNotNull()
-    )
-
-
-def _in_set(values: Sequence[str]):
-    vals = list(dict.fromkeys(values))
-    if len(vals) == 1:
-        return lambda t: t == F.lit(vals[0])
-    return lambda t: t.isin(*vals)
-
-
 # ---- whole-index predicates --------------------------------------------------
 
 
@@ -123,8 +143,7 @@ def term_set(values: Iterable[str], field: str = "text") -> Column:
 
 def prefix(value: str, field: str = "text") -> Column:
     """Some token starts with ``value``."""
-    p = F.lit(value)
-    return _never_null(F.exists(_toks(field), lambda t: F.startswith(t, p)))
+    return _sql_pred(f"exists({_sql_toks(field)}, t -> startswith(t, {sql_str(value)}))")
 
 
 def wildcard_to_regex(pattern: str) -> str:
@@ -150,13 +169,13 @@ def wildcard_to_regex(pattern: str) -> str:
 def wildcard(pattern: str, field: str = "text") -> Column:
     """Some whole token fits a ``*``/``?`` wildcard pattern."""
     rx = wildcard_to_regex(pattern)
-    return _never_null(F.exists(_toks(field), lambda t: t.rlike(rx)))
+    return _sql_pred(f"exists({_sql_toks(field)}, t -> t RLIKE {sql_str(rx)})")
 
 
 def regexp(expression: str, field: str = "text") -> Column:
     """Some whole token fits a regular expression."""
     rx = f"^(?:{expression})$"
-    return _never_null(F.exists(_toks(field), lambda t: t.rlike(rx)))
+    return _sql_pred(f"exists({_sql_toks(field)}, t -> t RLIKE {sql_str(rx)})")
 
 
 def fuzzy(value: str, max_edits: int = 2, prefix_length: int = 0, field: str = "text") -> Column:
@@ -170,18 +189,11 @@ def fuzzy(value: str, max_edits: int = 2, prefix_length: int = 0, field: str = "
         raise ValueError("max_edits must be 0, 1 or 2")
     if max_edits == 0:
         return term(value, field)
-    q = F.lit(value)
-    head = F.lit(value[:prefix_length])
-    qlen = len(value)
-
-    def near(t: Column) -> Column:
-        return (
-            (F.abs(F.length(t) - F.lit(qlen)) <= max_edits)
-            & F.startswith(t, head)
-            & (F.levenshtein(t, q, max_edits) >= 0)
-        )
-
-    return _never_null(F.exists(_toks(field), near))
+    q, head = sql_str(value), sql_str(value[:prefix_length])
+    return _sql_pred(
+        f"exists({_sql_toks(field)}, t -> abs(char_length(t) - {len(value)}) <= {max_edits}"
+        f" AND startswith(t, {head}) AND levenshtein(t, {q}, {max_edits}) >= 0)"
+    )
 
 
 def term_range(
@@ -196,17 +208,14 @@ def term_range(
     Either end may be ``None`` (unbounded); each may be open or closed.
     """
 
-    def inside(t: Column) -> Column:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & ((t >= F.lit(lo)) if include_lo else (t > F.lit(lo)))
-        if hi is not None:
-            cond = cond & ((t <= F.lit(hi)) if include_hi else (t < F.lit(hi)))
-        return cond
-
     if lo is not None and hi is not None and (lo > hi or (lo == hi and not (include_lo and include_hi))):
         return match_none()
-    return _never_null(F.exists(_toks(field), inside))
+    conds = ["true"]
+    if lo is not None:
+        conds.append(f"t {'>=' if include_lo else '>'} {sql_str(lo)}")
+    if hi is not None:
+        conds.append(f"t {'<=' if include_hi else '<'} {sql_str(hi)}")
+    return _sql_pred(f"exists({_sql_toks(field)}, t -> {' AND '.join(conds)})")
 
 
 # ---- non-text fields ---------------------------------------------------------
@@ -249,41 +258,15 @@ def multi_phrase(term_sets: Sequence[Sequence[str]], field: str = "text") -> Col
     if not sets or any(not s for s in sets):
         return match_none()
     toks = _toks(field)
-    guard = F.lit(True)
-    for s in sets:
+    guard = F.arrays_overlap(toks, _lit_array(sets[0]))
+    for s in sets[1:]:
         guard = guard & F.arrays_overlap(toks, _lit_array(s))
     if len(sets) == 1:
         return _never_null(guard)
-    first = _in_set(sets[0])
-
-    def fits(p: Column) -> Column:
-        cond = p.isNotNull()
-        for i, s in enumerate(sets[1:], start=1):
-            cond = cond & _in_set(s)(F.get(toks, p + F.lit(i)))
-        return cond
-
-    starts = F.transform(toks, lambda t, i: F.when(first(t), i))
-    return _never_null(guard & F.exists(starts, fits))
-
-
-def _shifted(positions: Column, i: int) -> Column:
-    """positions minus i."""
-    return F.transform(positions, lambda p: p - F.lit(i))
-
-
-def _in_window(a: Column, i: int, s: Column):
-    """Test: position p of the i-th phrase term fits the window anchored at a."""
-    return lambda p: (p - F.lit(i) >= a) & (p - F.lit(i) <= a + s)
-
-
-def _greedy_step(P: Column, a: Column, s: Column):
-    """Aggregate step: give the next equal term the earliest free position."""
-
-    def step(acc: Column, i: Column) -> Column:
-        nxt = F.array_min(F.filter(P, lambda p: p >= F.greatest(a + i, acc["prev"] + 1)))
-        return F.struct(nxt.alias("prev"), (acc["ok"] & (nxt <= a + i + s)).alias("ok"))
-
-    return step
+    t = _sql_toks(field)
+    fits = " AND ".join(_sql_in(f"get({t}, p + {i})", s) for i, s in enumerate(sets[1:], start=1))
+    starts = f"transform({t}, (x, i) -> CASE WHEN {_sql_in('x', sets[0])} THEN i END)"
+    return _never_null(guard & F.coalesce(F.expr(f"exists({starts}, p -> p IS NOT NULL AND {fits})"), F.lit(False)))
 
 
 def phrase_slop(terms: Sequence[str], slop: int, field: str = "text") -> Column:
@@ -292,7 +275,8 @@ def phrase_slop(terms: Sequence[str], slop: int, field: str = "text") -> Column:
     Reordering costs slop: swapping two neighbouring terms needs slop 2.
     Repeated terms must take distinct positions; for each group of equal terms
     positions are assigned greedily, which is exact because the allowed windows
-    of a group have equal width and increasing starts.
+    of a group have equal width and increasing starts.  Every anchor a = p - i
+    of some term occurrence is tried as the smallest shifted position.
     """
     terms = list(terms)
     if not terms:
@@ -308,38 +292,28 @@ def phrase_slop(terms: Sequence[str], slop: int, field: str = "text") -> Column:
     groups: dict[str, list[int]] = {}
     for i, t in enumerate(terms):
         groups.setdefault(t, []).append(i)
-    pos = {t: _positions(toks, _in_set([t])) for t in groups}
-    anchors = F.concat(*[_shifted(pos[t], i) for i, t in enumerate(terms)])
-    s = F.lit(slop)
-
-    def feasible(a: Column) -> Column:
-        cond = F.lit(True)
-        for t, idx in groups.items():
-            if len(idx) == 1:
-                cond = cond & F.exists(pos[t], _in_window(a, idx[0], s))
-            else:
-                init = F.struct(F.lit(-1).alias("prev"), F.lit(True).alias("ok"))
-                res = F.aggregate(F.array(*[F.lit(j) for j in idx]), init, _greedy_step(pos[t], a, s))
-                cond = cond & F.coalesce(res["ok"], F.lit(False))
-        return cond
-
-    return _never_null(guard & F.exists(anchors, feasible))
-
-
-def _span_check(rest: Column | None, k: int, gap: int, Px: Column | None):
-    """Test for a first position m: greedy span from m fits the gap and has no excluded term."""
-
-    def ok(m: Column) -> Column:
-        if rest is None:
-            end = m
+    tok = _sql_toks(field)
+    pos = {t: _sql_positions(tok, f"x{n}", [t]) for n, t in enumerate(groups)}
+    anchors = "concat(" + ", ".join(
+        f"transform({pos[t]}, q{i} -> q{i} - {i})" for i, t in enumerate(terms)
+    ) + ")"
+    conds = []
+    for n, (t, idx) in enumerate(groups.items()):
+        if len(idx) == 1:
+            i = idx[0]
+            conds.append(f"exists({pos[t]}, p{n} -> p{n} - {i} >= a AND p{n} - {i} <= a + {slop})")
         else:
-            end = F.aggregate(rest, m, lambda prev, Pj: F.array_min(F.filter(Pj, lambda p: p > prev)))
-        cond = end.isNotNull() & ((end - m + 1 - k) <= gap)
-        if Px is not None:
-            cond = cond & ~F.exists(Px, lambda q: (q >= m) & (q <= end))
-        return cond
-
-    return ok
+            nxt = f"array_min(filter({pos[t]}, p{n} -> p{n} >= greatest(a + j{n}, acc{n}.prev + 1)))"
+            step = (
+                f"(acc{n}, j{n}) -> named_struct('prev', {nxt},"
+                f" 'ok', acc{n}.ok AND {nxt} <= a + j{n} + {slop})"
+            )
+            idx_arr = "array(" + ", ".join(str(j) for j in idx) + ")"
+            conds.append(
+                f"coalesce(aggregate({idx_arr}, named_struct('prev', -1, 'ok', true), {step}).ok, false)"
+            )
+    sql = f"exists({anchors}, a -> {' AND '.join(conds)})"
+    return _never_null(guard & F.coalesce(F.expr(sql), F.lit(False)))
 
 
 def span_near(
@@ -364,11 +338,12 @@ def span_near(
         raise ValueError("gap must be >= 0")
     toks = _toks(field)
     k = len(sets)
-    guard = F.lit(True)
-    for s in sets:
+    guard = F.arrays_overlap(toks, _lit_array(sets[0]))
+    for s in sets[1:]:
         guard = guard & F.arrays_overlap(toks, _lit_array(s))
-    P = [_positions(toks, _in_set(s)) for s in sets]
-    Px = _positions(toks, _in_set([exclude])) if exclude is not None else None
+    tok = _sql_toks(field)
+    P = [_sql_positions(tok, f"x{n}", s) for n, s in enumerate(sets)]
+    Px = _sql_positions(tok, "xx", [exclude]) if exclude is not None else None
     orders = [tuple(range(k))] if in_order else list(itertools.permutations(range(k)))
     seen = set()
     checks = []
@@ -377,12 +352,18 @@ def span_near(
         if key in seen:
             continue
         seen.add(key)
-        rest = F.array(*[P[i] for i in order[1:]]) if k > 1 else None
-        checks.append(F.exists(P[order[0]], _span_check(rest, k, gap, Px)))
-    any_order = checks[0]
-    for c in checks[1:]:
-        any_order = any_order | c
-    return _never_null(guard & any_order)
+        if k == 1:
+            end = "m"
+        else:
+            rest = "array(" + ", ".join(P[i] for i in order[1:]) + ")"
+            end = f"aggregate({rest}, m, (prev, pj) -> array_min(filter(pj, p -> p > prev)))"
+        cond = f"e IS NOT NULL AND (e - m + 1 - {k}) <= {gap}"
+        if Px is not None:
+            cond += f" AND NOT exists({Px}, q -> q >= m AND q <= e)"
+        # ``e`` is bound through a one-element array so the greedy end is computed once.
+        checks.append(f"exists({P[order[0]]}, m -> exists(array({end}), e -> {cond}))")
+    sql = " OR ".join(f"coalesce({c}, false)" for c in checks)
+    return _never_null(guard & F.expr(sql))
 
 
 def span_first(
