@@ -37,8 +37,14 @@ def term_dictionary(docs: DataFrame) -> DataFrame:
     )
 
 
-def distinct_terms(docs: DataFrame) -> DataFrame:
-    """The distinct tokens of the index, one column ``term``."""
+def distinct_terms(docs: DataFrame, postings: DataFrame | None = None) -> DataFrame:
+    """The distinct tokens of the index, one column ``term``.
+
+    Read from the postings when given (one row per hour, token list and term,
+    far fewer than the tokens), else exploded from the documents.
+    """
+    if postings is not None:
+        return postings.select("term").distinct()
     return docs.select(F.explode("tokens").alias("term")).distinct()
 
 
@@ -114,16 +120,20 @@ def fuzzy_terms(
     )
 
 
-def term_matches(docs: DataFrame, terms: DataFrame) -> DataFrame:
+def term_matches(docs: DataFrame, terms: DataFrame, postings: DataFrame | None = None) -> DataFrame:
     """Rows of ``docs`` that hold at least one term of ``terms`` (column ``term``).
 
-    Works like postings: the (hour, token list) keys holding a wanted term are
-    found by an equi-join on the term, then the documents with those keys are
-    kept by a semi join, so delivered copies stay as they are.
+    The (hour, token list) keys holding a wanted term are found by an
+    equi-join on the term (against ``postings`` when given, else against the
+    documents' distinct terms), then the documents with those keys are kept
+    by a semi join, so delivered copies stay as they are.
     """
+    if postings is not None:
+        keyed = postings.select("date", "_key", "term")
+    else:
+        keyed = docs.select("date", "_key", F.explode(F.array_distinct("tokens")).alias("term"))
     keys = (
-        docs.select("date", "_key", F.explode(F.array_distinct("tokens")).alias("term"))
-        .join(terms.select("term").distinct(), "term", "left_semi")
+        keyed.join(terms.select("term").distinct(), "term", "left_semi")
         .select("date", "_key")
         .distinct()
     )

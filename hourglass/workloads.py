@@ -332,8 +332,10 @@ def match_fuzzy(spark, tables_dir):
 def match_fuzzy_transpositions(spark, tables_dir):
     """Swap-aware fuzzy match: expand over distinct terms, then join back."""
     docs = indexed_docs(spark, tables_dir)
-    near = vocabulary.fuzzy_terms(vocabulary.distinct_terms(docs), "mroel", 1, 0, transpositions=True)
-    return search.restore(vocabulary.term_matches(docs, near))
+    postings = _index_postings(spark, tables_dir)
+    terms = vocabulary.distinct_terms(docs, postings)
+    near = vocabulary.fuzzy_terms(terms, "mroel", 1, 0, transpositions=True)
+    return search.restore(vocabulary.term_matches(docs, near, postings))
 
 
 def match_term_range(spark, tables_dir):
