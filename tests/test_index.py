@@ -155,3 +155,26 @@ def test_compact_index_in_place(spark, scratch):
     after = sorted((r.post_id, r.text) for r in ix.read_docs(spark, scratch).collect())
     assert after == before
     assert {r.status for r in ix.audit(spark, scratch).collect()} == {"ok"}
+
+
+def test_to_documents_roles(spark):
+    df = records(spark, [(7, "Hello World", H1, "2021-03-12-01")])
+    docs = ix.to_documents(df, text_fields=["text"], keyword_fields=["author"], stored=["post_id"], as_text=["timestamp"])
+    row = docs.first()
+    assert docs.columns == ["post_id", "date", "text", "text_tokens", "author", "timestamp_text"]
+    assert row.text_tokens == ["hello", "world"] and row.timestamp_text == str(H1) and row.author == "a"
+
+
+def test_late_arrival_profile(spark):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    hour_end = dt.datetime(2021, 3, 12, 2, tzinfo=utc)
+    rows = [
+        (1, "x", H1, "2021-03-12-01", None, None, None, None, 0, hour_end + dt.timedelta(minutes=5)),
+        (2, "x", H1, "2021-03-12-01", None, None, None, None, 0, hour_end + dt.timedelta(hours=3)),
+        (3, "x", H1, "2021-3-12-1", None, None, None, None, 0, hour_end + dt.timedelta(hours=9)),
+    ]
+    df = spark.createDataFrame([(r[0], "a", *r[1:]) for r in rows], POSTS_SCHEMA)
+    got = jobs.late_arrival_profile(df).collect()
+    assert [(r.date, r.n_records, r.n_late, r.max_lateness_ms) for r in got] == [("2021-03-12-01", 2, 1, 3 * 3600000)]
