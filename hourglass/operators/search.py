@@ -119,4 +119,8 @@ def export_hits(hits: DataFrame, path: str) -> DataFrame:
     spark = hits.sparkSession
     hits.write.mode("overwrite").partitionBy("date").parquet(path)
     written = spark.read.schema(hits.schema).option("basePath", path).parquet(path)
+    if written.limit(1).count() == 0:
+        # No hour folder was written: leave one empty file that carries the schema.
+        hits.limit(0).coalesce(1).write.mode("overwrite").parquet(path)
+        written = spark.read.schema(hits.schema).parquet(path)
     return written.select(hits.columns)

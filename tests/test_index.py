@@ -178,3 +178,17 @@ def test_late_arrival_profile(spark):
     df = spark.createDataFrame([(r[0], "a", *r[1:]) for r in rows], POSTS_SCHEMA)
     got = jobs.late_arrival_profile(df).collect()
     assert [(r.date, r.n_records, r.n_late, r.max_lateness_ms) for r in got] == [("2021-03-12-01", 2, 1, 3 * 3600000)]
+
+
+def test_export_keeps_schema_when_empty(spark, scratch):
+    df = records(spark, [(1, "coconut", H1)]).drop("date")
+    ix.write_index(df, scratch + "/idx")
+    docs = ix.read_docs(spark, scratch + "/idx")
+    out = search.export_hits(search.restore(docs.where(M.term("mango"))), scratch + "/out")
+    assert out.count() == 0
+    files = [f for f in os.listdir(scratch + "/out") if f.endswith(".parquet")]
+    assert files
+    assert spark.read.parquet(scratch + "/out").columns == ["post_id", "author", "text", "timestamp", "date"]
+    hit = search.export_hits(search.restore(docs.where(M.term("coconut"))), scratch + "/out2")
+    assert [r.post_id for r in hit.collect()] == [1]
+    assert os.path.isdir(scratch + "/out2/date=2021-03-12-01")
