@@ -163,6 +163,21 @@ def replay_launches(posts: DataFrame, windows: DataFrame, root: str) -> DataFram
     )
 
 
+def run_launches_in_order(posts: DataFrame, windows: DataFrame, root: str) -> None:
+    """Run each accepted launch of the log as its own window job, in launch order.
+
+    This is the log taken literally, one Spark job per launch; it suits a few
+    new launches at a time.  :func:`replay_launches` leaves the same index in
+    one pass and suits whole logs.  The launch log is a control table; it is
+    brought to the driver to be run step by step.
+    """
+    accepted, rejected = accepted_launches(windows)
+    _quarantine(rejected, root, "launches")
+    for w in accepted.orderBy("launched_ts", "window_id").collect():
+        cap = ix.DEFAULT_MAX_DOCS if w["max_doc"] is None else int(w["max_doc"])
+        index_window(posts, root, start=int(w["calc_start"]), end=int(w["calc_end"]), max_doc=cap)
+
+
 def late_rows(posts: DataFrame, lag_ms: int = HOUR_MS) -> DataFrame:
     """Valid rows that arrived more than ``lag_ms`` after their hour ended."""
     valid = feed.valid_rows(posts)

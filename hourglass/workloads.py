@@ -505,8 +505,14 @@ def _index_postings(spark, tables_dir):
 
 
 def batch_search_requests(spark, tables_dir):
-    """Every hit of every accepted request in the log, through the feed index."""
-    accepted = requests.collect_accepted(_requests(spark, tables_dir))
+    """Every hit of every accepted request in the log, through the feed index.
+
+    Rejected requests are written with their reason to a quarantine folder.
+    """
+    reqs = _requests(spark, tables_dir)
+    _, rejected = requests.split_requests(reqs)
+    jobs._quarantine(rejected, new_work_dir(spark, "requests"), "rejected")
+    accepted = requests.collect_accepted(reqs)
     return requests.match(
         indexed_docs(spark, tables_dir), accepted, postings=_index_postings(spark, tables_dir)
     )

@@ -192,3 +192,34 @@ def test_export_keeps_schema_when_empty(spark, scratch):
     hit = search.export_hits(search.restore(docs.where(M.term("coconut"))), scratch + "/out2")
     assert [r.post_id for r in hit.collect()] == [1]
     assert os.path.isdir(scratch + "/out2/date=2021-03-12-01")
+
+
+def test_launch_log_in_one_pass_equals_in_order(spark, scratch):
+    import datetime as dt
+
+    from hourglass.sources.logs import INDEX_WINDOWS_SCHEMA
+
+    rows = [(i, f"t{i}", H1 + (i % 5) * 3600000 + (i % 3) * 60000) for i in range(40)]
+    df = records(spark, rows)
+    # Zone-slipped keys: some rows are filed one hour later than their timestamp.
+    df = df.withColumn(
+        "date",
+        F.date_format(F.timestamp_millis(F.col("timestamp") + F.when(F.col("post_id") % 7 == 0, 3600000).otherwise(0)), "yyyy-MM-dd-HH"),
+    )
+    t0 = dt.datetime(2021, 3, 12, tzinfo=dt.timezone.utc)
+    h = 3600000
+    launches = [
+        (1, H1, H1 + 2 * h, None, t0),
+        (2, H1 + h, H1 + 4 * h, 5, t0 + dt.timedelta(hours=1)),
+        (3, H1, H1 + h, None, t0 + dt.timedelta(hours=2)),
+        (4, H1 + 30, H1 + h, None, t0 + dt.timedelta(hours=3)),
+        (5, H1 + 3 * h, H1 + 2 * h, None, t0 + dt.timedelta(hours=4)),
+        (6, H1 + 2 * h, H1 + 5 * h, 3, t0 + dt.timedelta(hours=2, minutes=30)),
+    ]
+    windows = spark.createDataFrame(launches, INDEX_WINDOWS_SCHEMA)
+    one_pass = jobs.replay_launches(df, windows, scratch + "/a")
+    jobs.run_launches_in_order(df, windows, scratch + "/b")
+    a = sorted((r.post_id, r.date) for r in one_pass.collect())
+    b = sorted((r.post_id, r.date) for r in ix.read_docs(spark, scratch + "/b").collect())
+    assert a == b and a
+    assert spark.read.parquet(scratch + "/a/quarantine/launches").count() == 2
