@@ -11,9 +11,10 @@ is a derived accelerator keyed by the hash of a token list, so records with
 equal text share one postings row per term.  Every write that touches an hour
 rebuilds that hour's postings from its documents.
 
-Writes are hash-free on the write side: rows are rebalanced on ``date`` so a
-busy hour can be split over several tasks by adaptive execution, and each task
-writes only the hours it holds.
+Writes rebalance rows on ``date``: each task writes only the hours it holds,
+and adaptive execution can split a busy hour over several tasks.  An index
+owned by a stream has one more folder level, ``date=<hour>/batch=<id>/``
+(see :mod:`hourglass.streaming.indexer`); readers see the same columns.
 """
 
 from __future__ import annotations
