@@ -121,8 +121,9 @@ def to_documents(
 # ---- schema file ------------------------------------------------------------------------
 
 
-def _save_schema(spark: SparkSession, root: str, schema: T.StructType) -> None:
-    payload = json.dumps(schema.jsonValue())
+def _save_schema(spark: SparkSession, root: str, schema: T.StructType, text_field: str = "text") -> None:
+    """Write the docs schema and the analyzed field's name beside the index."""
+    payload = json.dumps({"schema": schema.jsonValue(), "text_field": text_field})
     spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode(
         "overwrite"
     ).text(f"{root}/{SCHEMA_DIR}")
@@ -132,8 +133,21 @@ def load_schema(spark: SparkSession, root: str) -> T.StructType:
     """The docs schema saved beside an index; a missing index root raises."""
     if not path_exists(spark, root):
         raise FileNotFoundError(f"no index at {root}")
+    return T.StructType.fromJson(_index_info(spark, root)["schema"])
+
+
+def _index_info(spark: SparkSession, root: str) -> dict:
     row = spark.read.text(f"{root}/{SCHEMA_DIR}").first()
-    return T.StructType.fromJson(json.loads(row[0]))
+    info = json.loads(row[0])
+    if "schema" not in info:  # a file holding the schema alone
+        info = {"schema": info, "text_field": "text"}
+    return info
+
+
+def index_roles(spark: SparkSession, root: str) -> dict:
+    """Field roles saved with an index: the analyzed text field."""
+    info = _index_info(spark, root)
+    return {"text_field": info.get("text_field", "text")}
 
 
 # ---- postings -------------------------------------------------------------------------------
@@ -214,7 +228,7 @@ def write_index(
         if [f.name for f in saved] != [f.name for f in schema]:
             raise ValueError("records do not fit the index's schema")
     else:
-        _save_schema(spark, root, schema)
+        _save_schema(spark, root, schema, text_field)
     _docs_writer(docs, max_docs).mode("append").parquet(f"{root}/{DOCS}")
     if postings:
         rebuild_postings(spark, root, records.select("date"))
@@ -246,7 +260,7 @@ def replace_hours(
     )
     docs = analyze(checked_hours(guarded), text_field)
     if not path_exists(spark, f"{root}/{SCHEMA_DIR}"):
-        _save_schema(spark, root, docs.schema)
+        _save_schema(spark, root, docs.schema, text_field)
     (
         _docs_writer(docs, max_docs)
         .mode("overwrite")

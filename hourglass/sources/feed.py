@@ -40,8 +40,21 @@ OUTSIDE_WINDOW = "outside_window"
 
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Read feed records with the explicit feed schema (no inference)."""
-    return spark.read.schema(POSTS_SCHEMA).parquet(path)
+    """Read feed records from Parquet with the explicit feed schema (no inference)."""
+    return read_feed(spark, path, "parquet")
+
+
+def read_feed(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Read feed records from any Spark source format with the explicit schema.
+
+    ``fmt`` names the source (``parquet``, ``json``, ``csv``, ``orc``, ...) and
+    ``options`` are passed to the reader.  Records that a text format cannot
+    fit to the schema come back as nulls in the bad fields, as Spark reads them.
+    """
+    reader = spark.read.format(fmt).schema(POSTS_SCHEMA)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load(path)
 
 
 def in_window(start, end, column: str = "timestamp") -> Column:

@@ -223,3 +223,10 @@ def test_launch_log_in_one_pass_equals_in_order(spark, scratch):
     b = sorted((r.post_id, r.date) for r in ix.read_docs(spark, scratch + "/b").collect())
     assert a == b and a
     assert spark.read.parquet(scratch + "/a/quarantine/launches").count() == 2
+
+
+def test_roles_saved_with_index(spark, scratch):
+    df = records(spark, [(1, "abc", H1)]).drop("date")
+    ix.write_index(df, scratch)
+    assert ix.index_roles(spark, scratch) == {"text_field": "text"}
+    assert "tokens" in ix.load_schema(spark, scratch).fieldNames()

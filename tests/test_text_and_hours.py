@@ -78,3 +78,18 @@ def test_key_of_accepts_any_zone():
     assert key_of(1769990400000) == "2026-02-02-00"
     with pytest.raises(ValueError):
         key_of("2026-2-3-7")
+
+
+def test_window_from_json_source(spark, tmp_path):
+    from hourglass.sources.feed import read_feed, time_window
+
+    path = str(tmp_path / "feed")
+    rows = [
+        {"post_id": 1, "author": "a", "text": "x", "timestamp": 1615510800000, "date": "2021-03-12-01", "likes": 0},
+        {"post_id": 2, "author": "a", "text": "y", "timestamp": 1615514400000, "date": "2021-03-12-02", "likes": 0},
+        {"post_id": 3, "author": "a", "text": "z", "timestamp": None, "date": None, "likes": 0},
+    ]
+    spark.createDataFrame(rows).write.json(path)
+    got = time_window(read_feed(spark, path, "json"), 1615510800000, 1615514400000)
+    assert [r.post_id for r in got.collect()] == [1]
+    assert time_window(read_feed(spark, path, "json"), 5, 5).count() == 0
