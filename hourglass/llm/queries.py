@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourglass.llm.exact_dedup import exact_groups
 from hourglass.llm.ngram_join import Similarity, ngram_components
 
 
@@ -19,3 +20,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def ngram_jaccard_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near duplicates: four-word shingles, similarity of 0.85 or more."""
     return ngram_components(_table(spark, tables_dir, "documents"), Similarity(words=4, share=85))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the document that stays of all with its text."""
+    return exact_groups(_table(spark, tables_dir, "documents")).drop("file", "row")
