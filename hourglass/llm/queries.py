@@ -7,8 +7,11 @@ full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hourglass.llm.bin_completion import pack_sequences
 from hourglass.llm.exact_dedup import exact_groups
 from hourglass.llm.ngram_join import Similarity, ngram_components
 
@@ -25,3 +28,8 @@ def ngram_jaccard_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the document that stays of all with its text."""
     return exact_groups(_table(spark, tables_dir, "documents")).drop("file", "row")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens."""
+    return pack_sequences(_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

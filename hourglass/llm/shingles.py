@@ -42,8 +42,8 @@ def _powers(n: int) -> np.ndarray:
 _POWERS = _powers(256)
 
 
-def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the concatenated texts, and the number of words before each bound."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of the concatenated texts: hashes, starts, lengths; and the words before each bound."""
     inside = ~_IS_SPACE[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -51,14 +51,35 @@ def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     first[edges] = inside[edges]  # a text never continues the last word of the one before
     starts = np.flatnonzero(first)
     if not len(starts):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(bounds), dtype=np.int64)
-    word = np.cumsum(first, dtype=np.int32)[inside] - 1
-    place = np.flatnonzero(inside) - starts[word]
-    longest = int(place.max()) + 1
+        return np.zeros(0, dtype=np.uint64), starts, starts, np.zeros(len(bounds), dtype=np.int64)
+    heads = np.flatnonzero(first[inside])
+    lengths = np.diff(heads, append=int(inside.sum()))
+    longest = int(lengths.max())
     powers = _POWERS if longest <= len(_POWERS) else _powers(longest)
+    place = np.arange(heads[-1] + lengths[-1]) - np.repeat(heads, lengths)
     values = _BYTE_CODES[data[inside]] * powers[place]
-    heads = np.flatnonzero(place == 0)
-    return mix(np.add.reduceat(values, heads)), np.searchsorted(starts, bounds)
+    return mix(np.add.reduceat(values, heads)), starts, lengths, np.searchsorted(starts, bounds)
+
+
+def text_chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of some texts at a time with the bounds of each; null texts are empty."""
+    if isinstance(texts, pa.ChunkedArray):
+        for chunk in texts.chunks:
+            yield from text_chunks(chunk)
+        return
+    texts = texts.cast(pa.large_binary())
+    if texts.null_count:
+        texts = texts.fill_null(b"")
+    if not len(texts):
+        return
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, side="right")) - 1)
+        bounds = offsets[at : to + 1]
+        yield data[bounds[0] : bounds[-1]], bounds - bounds[0]
+        at = to
 
 
 def _shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,26 +101,11 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, size: int) -> Iterator[np.nd
 
     A text of fewer than ``size`` words has one shingle, its whole word sequence.
     """
-    if isinstance(texts, pa.ChunkedArray):
-        for chunk in texts.chunks:
-            yield from shingle_sets(chunk, size)
-        return
-    texts = texts.cast(pa.large_binary())
-    if texts.null_count:
-        texts = texts.fill_null(b"")
-    if not len(texts):
-        return
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
-    at = 0
-    while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, side="right")) - 1)
-        bounds = offsets[at : to + 1]
-        words, before = _word_hashes(data[bounds[0] : bounds[-1]], bounds - bounds[0])
+    for data, bounds in text_chunks(texts):
+        words, _, _, before = word_hashes(data, bounds)
         hashes, n = _shingle_hashes(words, np.diff(before), size)
         end = 0
         for k in n.tolist():
             own = np.sort(hashes[end : end + k])
             end += k
             yield own[np.append(True, own[1:] != own[:-1])] if k else own
-        at = to
