@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from hourglass.llm.graph import stored
 from hourglass.session import new_work_dir
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without reserving disk ahead of use for each of many small stores.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -49,8 +52,9 @@ def fold(fingerprints: DataFrame, state_dir: str) -> None:
         batch.write.mode("overwrite").parquet(f"{state_dir}/changes/batch={number}")
 
     spark = fingerprints.sparkSession
-    before = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_STORE}
+    for key, value in _STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         query = (
             groups.writeStream.outputMode("update")
@@ -60,7 +64,8 @@ def fold(fingerprints: DataFrame, state_dir: str) -> None:
             .start()
         )
     finally:
-        spark.conf.set(_STATE_STORE, before) if before else spark.conf.unset(_STATE_STORE)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
 
 

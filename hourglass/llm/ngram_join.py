@@ -30,7 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.llm.graph import connected_components, stored
@@ -42,6 +42,9 @@ COMMON_NGRAMS = 1 << 20
 COMMON_FROM = 8
 #: N-grams a task counts before it passes its counts on.
 COUNTED_AT_ONCE = 1 << 22
+#: Bits of the filter that picks the texts whose sets are compared.  It is broadcast (16 MB) and
+#: never drops a wanted text; a corpus with more wanted texts than this should have more.
+WANTED_BITS = 1 << 27
 
 
 @dataclass(frozen=True)
@@ -145,17 +148,32 @@ def _columns(rule: Similarity, common: np.ndarray, batches: Iterator[pa.RecordBa
             yield pa.record_batch([pa.array(np.concatenate(c)) for c in out], names=["gram", "class", "n", "place"])
 
 
-def _whole_sets(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-gram sets of wanted classes, eight bytes for each n-gram."""
+def _whole_sets(rule: Similarity, wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-gram sets of the classes whose bit is set in ``wanted``, eight bytes for each n-gram."""
+    seen: set[int] = set()
     for batch in batches:
         keys, sets = [], []
-        for key, grams in zip(batch.column(1).to_pylist(), shingle_sets(batch.column(0), rule.words), strict=True):
-            if len(grams) and _class_of(grams) == key:  # else another document with the same id
-                keys.append(key)
-                sets.append(grams.tobytes())
+        for grams in shingle_sets(batch.column(0), rule.words):
+            if len(grams):
+                key = _class_of(grams)
+                bit = key % WANTED_BITS
+                if wanted[bit >> 3] >> (bit & 7) & 1 and key not in seen:
+                    seen.add(key)
+                    keys.append(key)
+                    sets.append(grams.tobytes())
         yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(sets, pa.binary())], names=["class", "grams"])
 
 
+def _bits(classes: DataFrame) -> np.ndarray:
+    """A bitmap of ``WANTED_BITS`` bits with those of ``classes`` set."""
+    bit = F.pmod("class", F.lit(WANTED_BITS)) + 1  # Spark's bitmaps count from 1
+    parts = classes.select(F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("bit"))
+    wanted = np.zeros((WANTED_BITS >> 15, 4096), dtype=np.uint8)
+    for row in parts.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
+        wanted[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return wanted.ravel()
+
+
 def _links(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = [], []
@@ -187,30 +205,27 @@ def ngram_components(docs: DataFrame, rule: Similarity = Similarity(), id_col: s
     shared = spark.sparkContext.broadcast(np.sort(common.view(np.uint32)))
 
     entries = docs.select("text").mapInArrow(lambda it: _columns(rule, shared.value, it), "gram long, class long, n int, place int")
-    entries = stored(entries, "ngram-columns")
-    pivots = (
-        entries.groupBy("gram")
-        .agg(F.min(F.struct("place", "n", "class")).alias("p"), F.min("class").alias("lo"), F.max("class").alias("hi"))
-        .where("lo < hi")
-        .select("gram", "p")
+    column = Window.partitionBy("gram")
+    ranked = column.orderBy("place", "n", "class")
+    entries = (
+        entries.withColumns({"p": F.first(F.struct("place", "n", "class")).over(ranked), "before": F.lag("class").over(ranked)})
+        .withColumns({"lo": F.min("class").over(column), "hi": F.max("class").over(column)})
+        .where("lo < hi AND (before IS NULL OR before <> class)")  # several classes, each once
     )
-    columns = stored(entries.join(pivots, "gram").distinct(), "ngram-shared")
-
-    first = columns.alias("x").where("x.class <> x.p.class AND " + rule.may_link_sql("x.p", "x")).select(
-        F.least("class", "p.class").alias("a"), F.greatest("class", "p.class").alias("b")
-    )
-    classes = rows.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    wanted = columns.select("class").distinct().join(classes, "class")
-    texts = docs.join(wanted.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(wanted["doc_id"])).select("text", "class")
-    sets = stored(texts.mapInArrow(lambda it: _whole_sets(rule, it), "class long, grams binary").dropDuplicates(["class"]), "ngram-sets")
+    columns = stored(entries.select("gram", "class", "n", "place", "p"), "ngram-columns")
 
     def links(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.distinct()
+        """The ``pairs(a, b)`` of classes whose whole sets are similar enough."""
+        pairs = stored(pairs.distinct(), "ngram-pairs")
+        wanted = spark.sparkContext.broadcast(_bits(pairs.select(F.explode(F.array("a", "b")).alias("class"))))
+        sets = docs.select("text").mapInArrow(lambda it: _whole_sets(rule, wanted.value, it), "class long, grams binary")
+        sets = stored(sets, "ngram-sets").dropDuplicates(["class"])
         pairs = pairs.join(sets.select(F.col("class").alias("b"), F.col("grams").alias("grams_b")), "b")
         pairs = pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("grams_a")), "a")
         return stored(pairs.mapInArrow(lambda it: _links(rule, it), "a long, b long"), "ngram-links")
 
-    found = links(first)
+    first = columns.alias("x").where("x.class <> x.p.class AND " + rule.may_link_sql("x.p", "x"))
+    found = links(first.select(F.least("class", "p.class").alias("a"), F.greatest("class", "p.class").alias("b")))
     groups = stored(connected_components(found), "ngram-groups")
 
     # Columns that still hold several groups: pairs of members of different groups, except
@@ -227,6 +242,7 @@ def ngram_components(docs: DataFrame, rule: Similarity = Similarity(), id_col: s
     found = found.unionByName(links(rest.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))))
     groups = connected_components(found)
 
+    classes = rows.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     members = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "doc_id", F.coalesce("label", "class").alias("label")
     )
