@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourglass.llm.bin_completion import pack_sequences
 from hourglass.llm.exact_dedup import exact_groups
+from hourglass.llm.language_id import fit, held_out, identify
 from hourglass.llm.ngram_join import Similarity, ngram_components
 
 
@@ -33,3 +34,10 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     return pack_sequences(_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, from a network trained on two thirds of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    found = identify(docs.select("doc_id", "text"), fit(docs))
+    return found.select("doc_id", held_out(found["doc_id"]).alias("held_out"), "lang_pred", "score")
