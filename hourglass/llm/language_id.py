@@ -26,24 +26,30 @@ HIDDEN = 16
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 2_000
 UNKNOWN = "und"
+#: Stretches read side by side, few enough to stay in a processor's cache.
+_TOGETHER = 1024
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
-def _read(gru: dict[str, np.ndarray], data: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-    """States after every byte of ``data(position, text)``, and what backpropagation needs."""
+def _read(gru: dict[str, np.ndarray], data: np.ndarray, learning: bool) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+    """States after every byte of ``data(position, text)``; when learning, also what that needs."""
     h = np.zeros((data.shape[1], HIDDEN), dtype=np.float32)
     states, steps = np.empty((*data.shape, HIDDEN), dtype=np.float32), []
     for t, byte in enumerate(data):
-        x, g = gru["input"][byte], h @ gru["state"]
-        gates = _sigmoid(x[:, : 2 * HIDDEN] + g[:, : 2 * HIDDEN])
+        x, g = gru["input"].take(byte, axis=0), h @ gru["state"]
+        gates = x[:, : 2 * HIDDEN] + g[:, : 2 * HIDDEN]
+        gates *= 0.5  # the logistic function, by way of tanh
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
         z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        n = np.tanh(x[:, 2 * HIDDEN :] + r * g[:, 2 * HIDDEN :])
-        steps.append((h, z, r, n, g[:, 2 * HIDDEN :]))
-        h = n + z * (h - n)
-        states[t] = h
+        n = r * g[:, 2 * HIDDEN :]
+        n += x[:, 2 * HIDDEN :]
+        np.tanh(n, out=n)
+        if learning:
+            steps.append((h, z, r, n, g[:, 2 * HIDDEN :]))
+        h = np.subtract(h, n, out=states[t])
+        h *= z
+        h += n
     return states, steps
 
 
@@ -75,14 +81,14 @@ class LanguageModel:
     out: np.ndarray
     bias: np.ndarray
 
-    def positions(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, list, list]:
+    def positions(self, data: np.ndarray, learning: bool = False) -> tuple[np.ndarray, np.ndarray, list, list]:
         """Language probabilities at every position of ``data(position, text)``."""
-        there, a = _read(self.forward, data)
-        back, b = _read(self.backward, data[::-1])
+        there, a = _read(self.forward, data, learning)
+        back, b = _read(self.backward, data[::-1], learning)
         both = np.concatenate([there, back[::-1]], axis=2)
-        score = both @ self.out + self.bias
-        score = np.exp(score - score.max(axis=2, keepdims=True))
-        return score / score.sum(axis=2, keepdims=True), both, a, b
+        score = (both.reshape(-1, 2 * HIDDEN) @ self.out + self.bias).T  # a row for each language
+        score = np.exp(score - score.max(axis=0))
+        return (score / score.sum(axis=0)).T.reshape(*data.shape, -1), both, a, b
 
     def documents(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The mean probabilities of every text, over all its bytes; zeros for an empty one."""
@@ -93,16 +99,16 @@ class LanguageModel:
             starts = bounds[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)) * STRETCH
             total = np.zeros((len(sizes), len(self.languages)))
             padded = np.append(data, np.full(STRETCH, 32, dtype=np.uint8))
-            for k in range(0, len(starts), 2048):
-                own = starts[k : k + 2048]
+            for k in range(0, len(starts), _TOGETHER):
+                own = starts[k : k + _TOGETHER]
                 place = own[None, :] + np.arange(STRETCH)[:, None]
-                inside = place < bounds[owner[k : k + 2048] + 1]
+                inside = place < bounds[owner[k : k + _TOGETHER] + 1]
                 found = self.positions(np.where(inside, padded[place], np.uint8(32)))[0]
-                np.add.at(total, owner[k : k + 2048], (found * inside[:, :, None]).sum(axis=0))
+                np.add.at(total, owner[k : k + _TOGETHER], (found * inside[:, :, None]).sum(axis=0))
             yield from total / np.maximum(sizes, 1)[:, None]
 
 
-def train(texts: list[str], labels: list[str], steps: int = 400, batch: int = 192, seed: int = 5) -> LanguageModel:
+def train(texts: list[str], labels: list[str], steps: int = 300, batch: int = 192, seed: int = 5) -> LanguageModel:
     """Fit the network to labelled texts: random stretches, the same number of each language."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
@@ -123,7 +129,7 @@ def train(texts: list[str], labels: list[str], steps: int = 400, batch: int = 19
             text = of[languages[label]][rng.integers(len(of[languages[label]]))]
             start = rng.integers(len(text) - STRETCH + 1)
             data[:, k] = text[start : start + STRETCH]
-        found, both, a, b = model.positions(data)
+        found, both, a, b = model.positions(data, learning=True)
         error = found.copy()
         error[:, np.arange(batch), truth] -= 1
         error /= error.shape[0] * batch
