@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hourglass.llm import secret_scan
 from hourglass.llm.bin_completion import pack_sequences
 from hourglass.llm.exact_dedup import exact_groups
 from hourglass.llm.language_id import fit, held_out, identify
@@ -41,3 +43,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = identify(docs.select("doc_id", "text"), fit(docs))
     return found.select("doc_id", held_out(found["doc_id"]).alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets of every document: counts and a digest of those the rules find, and all spans."""
+    docs = _table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", secret_scan.secret_spans(docs["text"], secret_scan.fit(docs)).alias("found"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kinds: list[str]) -> Column:
+        return F.filter("found", lambda s: s["kind"].isin(kinds))
+
+    rules = list(secret_scan.RULES)
+    counts = [F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in rules]
+    return found.select("doc_id", *counts, F.sha2(joined(of(rules)), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
