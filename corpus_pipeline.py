@@ -12,12 +12,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourglass.llm import language_id, secret_scan
 from hourglass.llm.bin_completion import pack_sequences
 from hourglass.llm.exact_dedup import exact_groups
 from hourglass.llm.graph import stored
 from hourglass.llm.ngram_join import Similarity, ngram_components
 
 
+#: Documents whose best language is less sure than this are no text in any language known.
+MIN_LANGUAGE_SCORE = 0.3
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents without a letter and those that no learned language fits."""
+    found = language_id.identify(docs, language_id.fit(docs))
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of all that hold the same text: the one with the smallest doc_id."""
     gone = exact_groups(docs).where("NOT kept").select("file", "row")
@@ -32,14 +43,24 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Replace secrets in texts by a mark; all documents stay, the others untouched."""
+    cleaned = secret_scan.redacted(docs["text"], secret_scan.fit(docs))
+    changed = docs.withColumn("clean_text", cleaned)
+    n_chars = F.when(F.col("text") == F.col("clean_text"), F.col("n_chars")).otherwise(F.length("clean_text"))
+    return changed.withColumns({"n_chars": n_chars.cast("long"), "text": F.col("clean_text")}).select(docs.columns)
+
+
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document's place in training sequences of 4096 tokens."""
     return pack_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [
+    ("language", keep_known_languages),
     ("exact dedup", drop_exact_copies),
     ("near-duplicate removal", drop_near_copies),
+    ("secret removal", remove_secrets),
     ("packing", pack),
 ]
 
