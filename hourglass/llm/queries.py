@@ -16,6 +16,8 @@ from hourglass.llm import secret_scan
 from hourglass.llm.bin_completion import pack_sequences
 from hourglass.llm.exact_dedup import exact_groups
 from hourglass.llm.language_id import fit, held_out, identify
+from hourglass.llm.main_text import extracted
+from hourglass.llm.near_vectors import vector_groups
 from hourglass.llm.ngram_join import Similarity, ngram_components
 
 
@@ -59,3 +61,14 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = list(secret_scan.RULES)
     counts = [F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in rules]
     return found.select("doc_id", *counts, F.sha2(joined(of(rules)), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its links of cosine 0.95 or more and the group they lead to."""
+    return vector_groups(_table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, tables_dir, "pages")
+    return pages.select("page_id", "url", extracted(pages["html"]).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
