@@ -19,6 +19,8 @@ from hourglass.llm.language_id import fit, held_out, identify
 from hourglass.llm.main_text import extracted
 from hourglass.llm.near_vectors import vector_groups
 from hourglass.llm.ngram_join import Similarity, ngram_components
+from hourglass.llm.packed_ids import packed_matrix
+from hourglass.llm.sampled_pieces import sampled_segmentations
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +74,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, tables_dir, "pages")
     return pages.select("page_id", "url", extracted(pages["html"]).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def packed_id_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as rows of 2048 token ids."""
+    return packed_matrix(_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def sampled_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three different segmentations of every turn of the conversations."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sampled_segmentations(_table(spark, tables_dir, "conversations"), model, ["conv_id", "turn"])
