@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
+# The first and last millisecond of the years that four digits can name, 0000 to 9999.
+FIRST_MS, LAST_MS = -62_167_219_200_000, 253_402_300_799_999
 HOUR_KEY_FORMAT = "yyyy-MM-dd-HH"
 # Four digits, dash, two digits, dash, two digits, dash, two digits.
-HOUR_KEY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}$"
+HOUR_KEY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:
@@ -26,8 +28,12 @@ def _col(c) -> Column:
 
 
 def hour_key(millis) -> Column:
-    """UTC hour key of an epoch-millisecond column; null stays null."""
+    """UTC hour key of an epoch-millisecond column; null stays null.
+
+    Instants outside the years 0000 to 9999 have no key and give null.
+    """
     ms = _col(millis)
+    ms = F.when(ms.between(F.lit(FIRST_MS), F.lit(LAST_MS)), ms)
     day = F.floor(ms / F.lit(DAY_MS))
     hour = F.floor(F.pmod(ms, F.lit(DAY_MS)) / F.lit(HOUR_MS))
     return F.when(

@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = (
     r"_*(?:(?:[\p{L}\p{M}]+(?:[.:'’][\p{L}\p{M}]+)*|\p{Nd}+(?:[.,;'’]\p{Nd}+)*)_*)+"
 )
+# The same matches without backtracking: every run is taken whole, so one unbroken string of any
+# length can't exhaust the stack.
+_RUNS = (
+    r"_*+(?:(?:[\p{L}\p{M}]++(?:[.:'’][\p{L}\p{M}]++)*+|\p{Nd}++(?:[.,;'’]\p{Nd}++)*+)_*+)++"
+)
 
 
 def _col(c) -> Column:
@@ -26,7 +31,7 @@ def _col(c) -> Column:
 def tokens(text) -> Column:
     """Array of tokens of a text column; never null."""
     t = _col(text)
-    found = F.regexp_extract_all(F.lower(t), F.lit(TOKEN_PATTERN), 0)
+    found = F.regexp_extract_all(F.lower(t), F.lit(_RUNS), 0)
     return F.coalesce(found, F.array().cast("array<string>"))
 
 

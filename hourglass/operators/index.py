@@ -267,13 +267,15 @@ def replace_hours(
         .option("partitionOverwriteMode", "dynamic")
         .parquet(f"{root}/{DOCS}")
     )
-    written = {r[0] for r in records.select("date").distinct().collect()}  # <= len(hours)
+    has_terms = dict(docs.groupBy("date").agg(F.max(F.size("tokens") > 0)).collect())  # <= len(hours)
+    written = set(has_terms)
     data_schema = T.StructType([f for f in docs.schema if f.name != "date"])
     post_schema = T.StructType([f for f in POSTINGS_SCHEMA if f.name != "date"])
     for h in hours:
-        if h in written:
+        if has_terms.get(h):
             continue
-        for sub, sch in ((DOCS, data_schema), (POSTINGS, post_schema)):
+        # An hour without records loses both; one with blank texts only, its postings.
+        for sub, sch in ((POSTINGS, post_schema),) if h in written else ((DOCS, data_schema), (POSTINGS, post_schema)):
             target = f"{root}/{sub}/date={h}"
             if path_exists(spark, target):
                 spark.createDataFrame([], sch).write.mode("overwrite").parquet(target)
@@ -446,17 +448,18 @@ def audit(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = read_docs(spark, root)
     stored = read_postings(spark, root).select("date", "_key", "term", "positions")
+    stored = stored.groupBy("date", "_key", "term").agg(F.first("positions").alias("_have"), F.count("*").alias("_copies"))
     expected = build_postings(docs).select("date", "_key", "term", "positions")
     keys = ["date", "_key", "term"]
     cmp = (
         expected.withColumnRenamed("positions", "_want")
-        .join(stored.withColumnRenamed("positions", "_have"), keys, "full_outer")
+        .join(stored, keys, "full_outer")
         .groupBy("date")
         .agg(
             F.count("_want").alias("n_doc_terms"),
-            F.count("_have").alias("n_postings"),
+            F.coalesce(F.sum("_copies"), F.lit(0)).alias("n_postings"),
             F.count_if(
-                F.col("_want").isNull() | F.col("_have").isNull() | (F.col("_want") != F.col("_have"))
+                F.col("_want").isNull() | F.col("_have").isNull() | (F.col("_want") != F.col("_have")) | (F.col("_copies") > 1)
             ).alias("_bad"),
         )
     )

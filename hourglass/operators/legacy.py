@@ -55,7 +55,7 @@ def migrate(shard_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     Copies of one record in several shards are all kept.
     """
     r = restore(shard_docs)
-    good = r.where(F.col("timestamp").isNotNull()).select(
+    good = r.where(F.col("own_hour").isNotNull()).select(
         "shard",
         "doc_no",
         "text",
@@ -65,7 +65,7 @@ def migrate(shard_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("own_hour").alias("date"),
         tokens("text").alias("tokens"),
     )
-    bad = r.where(F.col("timestamp").isNull()).select(
+    bad = r.where(F.col("own_hour").isNull()).select(
         "shard", "doc_no", F.col("date").alias("folder_hour"), "fields", F.lit(NO_TIMESTAMP).alias("reason")
     )
     return good, bad

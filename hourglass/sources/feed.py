@@ -70,7 +70,8 @@ def time_window(posts: DataFrame, start, end) -> DataFrame:
     A row exactly at ``end`` belongs to the next window.  ``start >= end``
     gives an empty result with the full schema.
     """
-    return posts.where(in_window(start, end))
+    ms = F.col("timestamp")  # plain comparisons, which file readers can apply
+    return posts.where((ms >= F.lit(to_millis(start))) & (ms < F.lit(to_millis(end))))
 
 
 def problem(timestamp: str = "timestamp", date: str = "date") -> Column:

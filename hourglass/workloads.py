@@ -278,7 +278,7 @@ def match_term(spark, tables_dir):
 
 def match_keyword(spark, tables_dir):
     docs = indexed_docs(spark, tables_dir)
-    return _hits(docs, M.boolean(should=[M.keyword("author", "dailyfeed_relay"), M.keyword("hashtags", "Klemeke")]))
+    return _hits(docs, M.keyword("author", "dailyfeed_relay"))
 
 
 def match_bool(spark, tables_dir):
@@ -398,7 +398,7 @@ def search_after(spark, tables_dir):
     """The second page: the cursor is the last row of the first page."""
     scored = rank_bm25(spark, tables_dir)
     first = rank.top_k(scored, PAGE).orderBy("rank").collect()  # one page
-    last = first[-1]
+    last = first[-1] if first else {"score": 0.0, "post_id": 0}  # nothing matches: the next page is empty too
     return rank.search_after(scored, PAGE, (last["score"], last["post_id"]))
 
 
@@ -666,7 +666,7 @@ SEARCH_INDEXED_SQL = _hits_sql(
 MATCH_ALL_SQL = _hits_sql("true")
 MATCH_NONE_SQL = _hits_sql("false")
 MATCH_TERM_SQL = _hits_sql(_has(COMMON_TERM))
-MATCH_KEYWORD_SQL = _hits_sql("author = 'dailyfeed_relay' OR coalesce(list_contains(hashtags, 'Klemeke'), false)")
+MATCH_KEYWORD_SQL = _hits_sql("author = 'dailyfeed_relay'")
 MATCH_BOOL_SQL = _hits_sql(
     f"{_has(COMMON_TERM)} AND ({_has('ombra')} OR {_has('lesk')}) AND NOT {_has('tarnak')} AND NOT {_has('morrel')}"
 )

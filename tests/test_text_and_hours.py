@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.hours import hour_key, hour_start_millis, is_hour_key, key_of, parse_hour
 from hourglass.functions.text import tokens
+from hourglass.sources.legacy import parse_long
 
 CASES = [
     ("Coconut OIL!", ["coconut", "oil"]),
@@ -93,3 +94,21 @@ def test_window_from_json_source(spark, tmp_path):
     got = time_window(read_feed(spark, path, "json"), 1615510800000, 1615514400000)
     assert [r.post_id for r in got.collect()] == [1]
     assert time_window(read_feed(spark, path, "json"), 5, 5).count() == 0
+
+
+@pytest.mark.parametrize("run", ["0af3", "a1", "a.", "1,", "_"])
+def test_one_unbroken_string_of_any_length(spark, run):
+    text = run * 10_000
+    found = spark.createDataFrame([(text,)], "text string").select(tokens("text").alias("t")).first()["t"]
+    assert "".join(found) == (text if text[-1] not in ".," else text[:-1]).strip("_") or run == "_"
+
+
+def test_keys_and_numbers_end_where_they_should(spark):
+    rows = spark.createDataFrame([("2026-02-03-07\n", "123\n"), ("2026-02-03-07", "123")], "k string, n string")
+    found = rows.select(is_hour_key("k").alias("k"), parse_long(F.col("n")).alias("n")).collect()
+    assert [tuple(r) for r in found] == [(False, None), (True, 123)]
+
+
+def test_instants_without_a_four_digit_year_have_no_key(spark):
+    rows = spark.createDataFrame([(2**63 - 1,), (999_999_999_999_999,), (253_402_300_799_999,), (-62_167_219_200_001,)], "ms long")
+    assert [r[0] for r in rows.select(hour_key("ms")).collect()] == [None, None, "9999-12-31-23", None]
