@@ -6,7 +6,7 @@ ordinary Parquet tables partitioned by hour,
 
 ``<root>/docs/date=<hour>/``
     the stored records plus a ``tokens`` column (the analyzed text) and
-    ``_key``, a 64-bit hash of the token list;
+    ``_key``, a 128-bit hash of the token list;
 ``<root>/postings/date=<hour>/``
     one row per (hour, token list, term) with the term's positions.
 

@@ -128,7 +128,7 @@ def keyword(field: str, value: str) -> Column:
     """A keyword field equals ``value`` exactly; for list fields, an element does."""
     if field in KEYWORD_ARRAY_FIELDS:
         return _never_null(F.array_contains(column_ref(field), F.lit(value)))
-    return _never_null(column_ref(field) == F.lit(value))
+    return column_ref(field) == F.lit(value)  # null for null: a filter drops it, and readers can apply it
 
 
 def term_set(values: Iterable[str], field: str = "text") -> Column:
@@ -225,7 +225,7 @@ def numeric_range(field: str, lo: int, hi: int) -> Column:
     """A numeric field lies in the closed range [lo, hi]."""
     if lo > hi:
         return match_none()
-    return _never_null(column_ref(field).between(F.lit(lo), F.lit(hi)))
+    return column_ref(field).between(F.lit(lo), F.lit(hi))
 
 
 def numeric_set(field: str, values: Iterable[int]) -> Column:
@@ -233,7 +233,7 @@ def numeric_set(field: str, values: Iterable[int]) -> Column:
     vals = list(dict.fromkeys(values))
     if not vals:
         return match_none()
-    return _never_null(column_ref(field).isin(*vals))
+    return column_ref(field).isin(*vals)
 
 
 def exists(field: str) -> Column:
@@ -408,8 +408,8 @@ def boolean(
     are optional unless ``min_should`` is given.  ``must_not`` alone matches
     nothing.
     """
-    required = [_never_null(c) for c in list(must) + list(filter)]
-    optional = [_never_null(c) for c in should]
+    required = [*must, *filter]
+    optional = list(should)
     if not required and not optional:
         return match_none()
     cond = F.lit(True)

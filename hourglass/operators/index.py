@@ -8,8 +8,9 @@ Layout under an index root::
 
 ``docs`` is the source of truth and answers every query alone; ``postings``
 is a derived accelerator keyed by the hash of a token list, so records with
-equal text share one postings row per term.  Every write that touches an hour
-rebuilds that hour's postings from its documents.
+equal text share one postings row per term.  Appends add the postings of token
+lists that are new to their hours, before the documents themselves: a write that
+fails in between hides no record.  Replaced hours get new postings.
 
 Writes rebalance rows on ``date``: each task writes only the hours it holds,
 and adaptive execution can split a busy hour over several tasks.  An index
@@ -37,7 +38,7 @@ POSTINGS_SCHEMA = T.StructType(
     [
         T.StructField("field", T.StringType()),
         T.StructField("term", T.StringType()),
-        T.StructField("_key", T.LongType()),
+        T.StructField("_key", T.BinaryType()),
         T.StructField("positions", T.ArrayType(T.IntegerType())),
         T.StructField("date", T.StringType()),
     ]
@@ -73,9 +74,12 @@ def checked_hours(records: DataFrame) -> DataFrame:
 
 
 def analyze(records: DataFrame, text_field: str = "text") -> DataFrame:
-    """Add ``tokens`` (analyzed ``text_field``) and ``_key`` (hash of the tokens)."""
+    """Add ``tokens`` (analyzed ``text_field``) and ``_key`` (128-bit hash of the tokens).
+
+    Tokens hold no white space, so joined by spaces they stay apart.
+    """
     return records.withColumn("tokens", tokens(text_field)).withColumn(
-        "_key", F.xxhash64("tokens")
+        "_key", F.unhex(F.md5(F.array_join("tokens", " ")))
     )
 
 
@@ -191,6 +195,33 @@ def rebuild_postings(spark: SparkSession, root: str, hours: DataFrame) -> None:
     _write_postings(build_postings(docs), root)
 
 
+def add_postings(docs: DataFrame, root: str) -> None:
+    """Add the postings of token lists that their hours do not hold yet; no old row is rewritten."""
+    spark = docs.sparkSession
+    hours = [r[0] for r in docs.select("date").distinct().collect()]  # one short key for each hour written
+    held = read_postings(spark, root).where(F.col("date").isin(*hours)).select("date", "_key")
+    new = build_postings(docs.join(held, ["date", "_key"], "left_anti"))
+    (
+        new.hint("rebalance", "date")
+        .sortWithinPartitions("date", "term")
+        .write.mode("append")
+        .partitionBy("date")
+        .parquet(f"{root}/{POSTINGS}")
+    )
+
+
+def hours_without_postings(docs: DataFrame, postings: DataFrame) -> Column:
+    """Whether a row's hour has documents but no postings, as a filter that prunes folders."""
+    bare = docs.select("date").distinct().join(postings.select("date").distinct(), "date", "left_anti")
+    return F.col("date").isin(*[r[0] for r in bare.collect()])  # at most one short key for each hour
+
+
+def complete_postings(docs: DataFrame, postings: DataFrame) -> DataFrame:
+    """``postings``, with those of hours that lack them built from ``docs``."""
+    built = build_postings(docs.where(hours_without_postings(docs, postings)))
+    return postings.unionByName(built)
+
+
 # ---- writes -----------------------------------------------------------------------------------
 
 
@@ -205,7 +236,7 @@ def write_index(
     records: DataFrame,
     root: str,
     *,
-    max_docs: int | None = DEFAULT_MAX_DOCS,
+    max_docs: int | None = None,
     text_field: str = "text",
     postings: bool = True,
 ) -> DataFrame:
@@ -213,7 +244,7 @@ def write_index(
 
     ``records`` needs ``date`` (derived from ``timestamp`` when absent) and the
     text column.  A null or malformed ``date`` fails the job.  Existing rows and
-    duplicates are kept.  Empty input writes no hour folder.  Returns the docs
+    duplicates are kept.  ``max_docs`` caps the rows of a file.  Empty input writes no hour folder.  Returns the docs
     read back.
     """
     spark = records.sparkSession
@@ -225,13 +256,13 @@ def write_index(
     schema = docs.schema
     if path_exists(spark, f"{root}/{SCHEMA_DIR}"):
         saved = load_schema(spark, root)
-        if [f.name for f in saved] != [f.name for f in schema]:
+        if [(f.name, f.dataType.simpleString()) for f in saved] != [(f.name, f.dataType.simpleString()) for f in schema]:
             raise ValueError("records do not fit the index's schema")
     else:
         _save_schema(spark, root, schema, text_field)
-    _docs_writer(docs, max_docs).mode("append").parquet(f"{root}/{DOCS}")
     if postings:
-        rebuild_postings(spark, root, records.select("date"))
+        add_postings(docs, root)
+    _docs_writer(docs, max_docs).mode("append").parquet(f"{root}/{DOCS}")
     return read_docs(spark, root)
 
 
@@ -240,7 +271,7 @@ def replace_hours(
     root: str,
     hours: list[str],
     *,
-    max_docs: int | None = DEFAULT_MAX_DOCS,
+    max_docs: int | None = None,
     text_field: str = "text",
 ) -> None:
     """Make each hour of ``hours`` hold exactly the given records.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions.hours import key_of
-from hourglass.operators.index import read_docs, read_postings
+from hourglass.operators.index import hours_without_postings, read_docs, read_postings
 
 RESULT_COLUMNS = ["post_id", "author", "text", "timestamp", "date"]
 
@@ -88,9 +88,8 @@ def search_indexed(
         .select("date", "_key")
         .distinct()
     )
-    indexed_hours = postings.select("date").distinct()
     via_postings = docs.join(candidates, ["date", "_key"], "left_semi")
-    scanned = docs.join(indexed_hours, "date", "left_anti")
+    scanned = docs.where(hours_without_postings(docs, postings))
     return via_postings.unionByName(scanned).where(predicate)
 
 

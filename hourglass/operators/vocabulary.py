@@ -11,6 +11,8 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from hourglass.operators.index import complete_postings
 from pyspark.sql import types as T
 
 
@@ -129,7 +131,7 @@ def term_matches(docs: DataFrame, terms: DataFrame, postings: DataFrame | None =
     by a semi join, so delivered copies stay as they are.
     """
     if postings is not None:
-        keyed = postings.select("date", "_key", "term")
+        keyed = complete_postings(docs, postings).select("date", "_key", "term")
     else:
         keyed = docs.select("date", "_key", F.explode(F.array_distinct("tokens")).alias("term"))
     keys = (

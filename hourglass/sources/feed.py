@@ -58,10 +58,10 @@ def read_feed(spark: SparkSession, path: str, fmt: str = "parquet", **options) -
 
 
 def in_window(start, end, column: str = "timestamp") -> Column:
-    """``start <= column < end`` for epoch-ms or datetime bounds; null is outside."""
+    """``start <= column < end`` for epoch-ms or datetime bounds; null gives null, which filters drop."""
     lo, hi = to_millis(start), to_millis(end)
     c = F.col(column)
-    return F.coalesce((c >= F.lit(lo)) & (c < F.lit(hi)), F.lit(False))
+    return (c >= F.lit(lo)) & (c < F.lit(hi))
 
 
 def time_window(posts: DataFrame, start, end) -> DataFrame:

@@ -34,11 +34,11 @@ def _batch_writer(root: str):
         docs = ix.analyze(ix.checked_hours(valid)).withColumn(BATCH, F.lit(int(batch_id)))
         if not ix.path_exists(spark, f"{root}/{ix.SCHEMA_DIR}"):
             ix._save_schema(spark, root, docs.drop(BATCH).schema)
+        ix.add_postings(docs, root)
         (
             docs.hint("rebalance", "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", ix.DEFAULT_MAX_DOCS)
             .partitionBy("date", BATCH)
             .parquet(f"{root}/{ix.DOCS}")
         )
@@ -49,7 +49,6 @@ def _batch_writer(root: str):
             .partitionBy(BATCH)
             .parquet(f"{root}/quarantine/stream")
         )
-        ix.rebuild_postings(spark, root, valid.select("date"))
 
     return write
 

@@ -512,35 +512,30 @@ def batch_search_requests(spark, tables_dir):
     reqs = _requests(spark, tables_dir)
     _, rejected = requests.split_requests(reqs)
     jobs._quarantine(rejected, new_work_dir(spark, "requests"), "rejected")
-    accepted = requests.collect_accepted(reqs)
-    return requests.match(
-        indexed_docs(spark, tables_dir), accepted, postings=_index_postings(spark, tables_dir)
-    )
+    return _request_hits(spark, tables_dir, reqs)
+
+
+def _request_hits(spark, tables_dir, reqs):
+    docs, postings = indexed_docs(spark, tables_dir), _index_postings(spark, tables_dir)
+    return requests.in_batches(reqs, lambda part: requests.match(docs, requests.collect_accepted(part), postings=postings))
 
 
 def request_hit_counts(spark, tables_dir):
     reqs = _requests(spark, tables_dir)
-    hits = requests.match(
-        indexed_docs(spark, tables_dir),
-        requests.collect_accepted(reqs),
-        postings=_index_postings(spark, tables_dir),
-    )
-    return requests.hit_counts(reqs, hits)
+    return requests.hit_counts(reqs, _request_hits(spark, tables_dir, reqs))
 
 
 def request_top_k(spark, tables_dir):
     """The first ranked page of every accepted request in the log."""
-    reqs = _requests(spark, tables_dir)
-    accepted = requests.collect_accepted(reqs)
-    docs = indexed_docs(spark, tables_dir)
-    postings = _index_postings(spark, tables_dir)
-    hits = requests.match(
-        docs.withColumn("_dl", F.size("tokens")),
-        accepted,
-        columns=("post_id", "date", "_key", "_dl"),
-        postings=postings,
-    )
-    return requests.first_pages(docs, reqs, accepted, hits, postings)
+    docs, postings = indexed_docs(spark, tables_dir), _index_postings(spark, tables_dir)
+    sized = docs.withColumn("_dl", F.size("tokens"))
+
+    def pages(part):
+        accepted = requests.collect_accepted(part)
+        hits = requests.match(sized, accepted, columns=("post_id", "date", "_key", "_dl"), postings=postings)
+        return requests.first_pages(docs, part, accepted, hits, postings)
+
+    return requests.in_batches(_requests(spark, tables_dir), pages)
 
 
 # ---- reference SQL ------------------------------------------------------------------------------

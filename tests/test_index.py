@@ -230,3 +230,68 @@ def test_roles_saved_with_index(spark, scratch):
     ix.write_index(df, scratch)
     assert ix.index_roles(spark, scratch) == {"text_field": "text"}
     assert "tokens" in ix.load_schema(spark, scratch).fieldNames()
+
+
+def test_hours_without_postings_are_searched_everywhere(spark, scratch):
+    from hourglass.operators import vocabulary
+    from hourglass.plans import requests as R
+
+    ix.write_index(records(spark, [(1, "coconut oil", H1)]).drop("date"), scratch)
+    ix.write_index(records(spark, [(2, "coconut", H1 + 3600000)]).drop("date"), scratch, postings=False)
+    docs, postings = ix.read_docs(spark, scratch), ix.read_postings(spark, scratch)
+    assert {r.date for r in postings.collect()} == {"2021-03-12-01"}
+    wanted = spark.createDataFrame([("coconut",)], "term string")
+    request = {"request_id": 7, "kind": "term", "field": "text", "terms": ["coconut"], "start_hour": None, "end_hour": None}
+    found = [
+        search.search_indexed(spark, scratch, M.term("coconut"), terms=["coconut"]),
+        vocabulary.term_matches(docs, wanted, postings),
+        R.match(docs, [request], postings=postings),
+    ]
+    assert [sorted(r.post_id for r in f.collect()) for f in found] == [[1, 2]] * 3
+
+
+def test_appends_add_only_new_token_lists(spark, scratch):
+    ix.write_index(records(spark, [(1, "coconut oil", H1), (2, "", H1)]).drop("date"), scratch)
+    folder = f"{scratch}/postings/date=2021-03-12-01"
+    old = {f for f in os.listdir(folder) if f.endswith(".parquet")}
+    ix.write_index(records(spark, [(3, "Coconut OIL", H1), (4, "mango", H1)]).drop("date"), scratch)
+    assert old < {f for f in os.listdir(folder) if f.endswith(".parquet")}
+    assert sorted(r.term for r in ix.read_postings(spark, scratch).collect()) == ["coconut", "mango", "oil"]
+    assert [r.status for r in ix.audit(spark, scratch).collect()] == ["ok"]
+
+
+def test_bulk_writes_make_few_files(spark, scratch):
+    ix.write_index(records(spark, [(i, f"t{i % 50}", H1) for i in range(5000)]).drop("date"), scratch)
+    assert ix.file_counts(ix.read_docs(spark, scratch)).first().n_files < 5
+
+
+def test_simple_conditions_reach_the_reader(spark, scratch):
+    from hourglass.sources.feed import in_window
+
+    records(spark, [(1, "x", H1)]).write.parquet(scratch + "/t")
+    stored = spark.read.parquet(scratch + "/t")
+    for condition, column in ((in_window(H1, H1 + 1), "timestamp"), (M.numeric_range("timestamp", 0, H1), "timestamp"), (M.boolean(must=[M.keyword("author", "a")]), "author")):
+        hits = stored.where(condition)
+        pushed = hits._jdf.queryExecution().executedPlan().toString().split("PushedFilters: [")[1]
+        assert f"({column}," in pushed.split("]")[0] and hits.count() == 1
+
+
+def test_request_log_in_batches_and_large_pages(spark):
+    from hourglass.plans import requests as R
+
+    docs = ix.analyze(records(spark, [(i, "coconut " * (1 + i % 3), H1, "2021-03-12-01") for i in range(300)]))
+    log = spark.createDataFrame(
+        [(i, "term", "text", ["coconut"], None, None, 200 if i % 2 else None, None) for i in range(12)],
+        "request_id long, kind string, field string, terms array<string>, start_hour string, end_hour string, page_size int, boost double",
+    )
+
+    def pages(part):
+        accepted = R.collect_accepted(part)
+        hits = R.match(docs.withColumn("_dl", F.size("tokens")), accepted, columns=("post_id", "date", "_key", "_dl"))
+        return R.first_pages(docs, part, accepted, hits)
+
+    whole = sorted(map(tuple, R.in_batches(log, pages).collect()))
+    assert whole == sorted(map(tuple, R.in_batches(log, pages, size=5).collect()))
+    assert len(whole) == 6 * 200 + 6 * 10
+    assert [r[1] for r in whole if r[0] == 1] == list(range(1, 201))
+    assert [r[2] for r in whole if r[0] == 0] == list(range(2, 32, 3))  # the most occurrences, then the smallest id
