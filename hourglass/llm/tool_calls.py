@@ -73,6 +73,11 @@ def _argument_problems(calls: DataFrame, parameters: DataFrame) -> DataFrame:
     )
 
 
+def _first_calls(calls: DataFrame) -> DataFrame:
+    first = F.min(F.struct("turn", "name", "arguments", "builds_on")).alias("c")
+    return calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(*_KEY).agg(first).select(*_KEY, "c.*")
+
+
 def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
     """One row for each call, in an order in which every call follows those it builds on.
 
@@ -84,12 +89,11 @@ def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) ->
     JSON of the call with its result.  ``problem`` is null for a sound call; it names unfit
     arguments, a missing result, or a circle of calls, which has no step and comes first.
     Of calls, or results, that repeat an id in a conversation, the first by turn counts.  Calls
-    without a conversation or an id are dropped, as nothing can refer to them.  Empty
-    tables give an empty result.  Other columns are ignored.
+    without a conversation or an id are dropped, as nothing can refer to them, and so are
+    results without a call; ``linked_messages`` keeps all of these.  Empty tables give an
+    empty result.  Other columns are ignored.
     """
-    first = F.min(F.struct("turn", "name", "arguments", "builds_on")).alias("c")
-    calls = calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(*_KEY).agg(first).select(*_KEY, "c.*")
-    calls = stored(calls, "tool-calls").withColumn("parsed", F.try_parse_json("arguments"))
+    calls = stored(_first_calls(calls), "tool-calls").withColumn("parsed", F.try_parse_json("arguments"))
     answers = results.groupBy(*_KEY).agg(F.min(F.struct("turn", "content")).alias("r"))
     # A tool's row without a parameter only makes the tool known.
     linked = calls.join(answers, _KEY, "left").join(_steps(calls), _KEY).join(_argument_problems(calls, parameters), _KEY)
@@ -100,3 +104,34 @@ def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) ->
     return linked.select(
         "conv_id", "step", "turn", "call_id", "name", problem.alias("problem"), F.to_json(text, {"ignoreNullFields": "false"}).alias("message")
     ).orderBy("conv_id", "step", "turn", "call_id")
+
+
+def linked_messages(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
+    """``linked_calls``, and a row for each call and result that it leaves out, so that none is lost.
+
+    These rows have no step and come first in their conversation.  Their ``problem`` is ``no call``,
+    ``repeated result``, ``repeated call`` or ``call without an id``.
+    """
+    given = ["conv_id", "turn", "call_id", "name", "arguments", "builds_on"]
+    first = _first_calls(calls)
+    more_calls = calls.select(given).exceptAll(first.select(given)).select(
+        *given[:4],
+        F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "call without an id").otherwise("repeated call").alias("problem"),
+        F.coalesce(F.try_parse_json("arguments"), F.try_parse_json(F.lit("null"))).alias("arguments"),
+        F.lit(None).cast("string").alias("result"),
+    )
+    given = ["conv_id", "turn", "call_id", "content"]
+    ids = first.select(*_KEY, F.lit(True).alias("called"))
+    used = results.groupBy(*_KEY).agg(F.min(F.struct("turn", "content")).alias("r")).join(ids, _KEY).select(*_KEY, "r.*")
+    more_results = results.select(given).exceptAll(used.select(given)).join(ids, _KEY, "left").select(
+        *given[:3],
+        F.lit(None).cast("string").alias("name"),
+        F.when(F.col("called"), "repeated result").otherwise("no call").alias("problem"),
+        F.try_parse_json(F.lit("null")).alias("arguments"),
+        F.col("content").alias("result"),
+    )
+    text = F.struct("arguments", F.col("call_id").alias("id"), "name", "result")
+    more = more_calls.unionByName(more_results).select(
+        "conv_id", F.lit(None).cast("long").alias("step"), "turn", "call_id", "name", "problem", F.to_json(text, {"ignoreNullFields": "false"}).alias("message")
+    )
+    return linked_calls(calls, results, parameters).unionByName(more).orderBy("conv_id", "step", "turn", "call_id")

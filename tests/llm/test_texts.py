@@ -15,7 +15,7 @@ from hourglass.llm.bin_completion import complete_bins, pack_sequences
 from hourglass.llm.main_text import main_text, train
 from hourglass.llm.packed_ids import packed_matrix
 from hourglass.llm.sampled_pieces import Lattices, sample, sampled_segmentations
-from hourglass.llm.tool_calls import linked_calls
+from hourglass.llm.tool_calls import linked_calls, linked_messages
 
 WORDS = {"en": "the of and that with from house water", "de": "der und nicht über straße schön werden ich"}
 ODD = [None, "", "It's  12 o'clock!\n(ΟΔΟΣ) a\x1cb", "é é x\x01y", "long " * 9000, "long " * 9000]
@@ -120,3 +120,17 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
     assert rows[3]["message"] == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
     assert json.loads(rows[1]["message"])["arguments"] is None
     assert linked_calls(calls.limit(0), results, tools).collect() == []
+
+
+def test_every_call_and_result_is_in_the_messages(spark):
+    calls = [(1, 1, "a", "f", "{}", None), (1, 3, "a", "f", '{"x":1}', None), (None, 4, "b", "f", "{}", None)]  # made up for the test
+    calls = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, builds_on string")
+    results = [(1, 0, None, "first"), (1, 2, "a", "one"), (1, 2, "a", "one"), (1, 5, "c", "lost"), (None, 6, "b", None)]
+    results = spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string")
+    tools = spark.createDataFrame([("f", None, None, None)], "name string, parameter string, type string, required boolean")
+    rows = linked_messages(calls, results, tools).collect()
+    assert [(r["conv_id"], r["turn"], r["problem"], json.loads(r["message"])["result"]) for r in rows] == [
+        (None, 4, "call without an id", None), (None, 6, "no call", None), (1, 0, "no call", "first"), (1, 2, "repeated result", "one"),
+        (1, 3, "repeated call", None), (1, 5, "no call", "lost"), (1, 1, None, "one"),
+    ]
+    assert json.loads(rows[4]["message"])["arguments"] == {"x": 1}
