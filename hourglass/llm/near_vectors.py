@@ -5,8 +5,10 @@ random-projection orders, in which near vectors mostly stand close together, and
 are refined with the idea that a neighbour's neighbour is likely a neighbour: the
 neighbours of each vector, in both directions, are compared with one another.  A
 list that is full of links is saturated and may grow to twice its length in each
-round.  An audit compares sampled vectors with all others, and refinement goes
-on while links are missing.
+round.  Two audits look for missing links, and refinement goes on while there are any.
+One compares sampled vectors with all others, which shows gaps in dense places.  The
+other searches all vectors again in new orders, which shows links that are rare: what
+it finds doesn't depend on what was found before.
 
 Links are the edges at or above the threshold.  Their connected components are
 found first; then the vectors of a component, in which all their links must lie,
@@ -26,12 +28,14 @@ from hourglass.llm.graph import connected_components, stored
 
 #: Neighbours in a list that isn't saturated.
 LIST = 8
-#: Random-projection orders for the first lists, and vectors compared side by side in each.
+#: Random-projection orders in a search, at least, and vectors compared side by side in each.
 ORDERS = 8
 SIDE_BY_SIDE = 128
-#: Vectors in the audit, and rounds of refinement at most.
+#: Vectors compared with all others in the audit.
 AUDITED = 256
-MOST_ROUNDS = 6
+#: Rounds in which saturated lists grow, and rounds after which missing links are an error.
+GROWING_ROUNDS = 6
+MOST_ROUNDS = 20
 #: Side of a tile when counting links.
 TILE = 512
 _PLANES = 24
@@ -58,16 +62,16 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.array(out, pa.binary())], names=["id", "v"])
 
 
-def _orders(dims: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _orders(dims: int, orders: int, search: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every vector once for each order, with its place in it: the sides of random planes it lies on."""
-    planes = np.random.default_rng(11).normal(size=(dims, ORDERS * _PLANES))
+    planes = np.random.default_rng([11, search]).normal(size=(dims, orders * _PLANES))
     weights = 1 << np.arange(_PLANES - 1, -1, -1)
     for batch in batches:
         blobs = batch.column(1).to_pylist()
         if blobs:
-            sides = (_unit(blobs) @ planes > 0).reshape(len(blobs), ORDERS, _PLANES) @ weights
-            place = (sides + (np.arange(ORDERS) << _PLANES)).T.ravel()
-            yield pa.record_batch([pa.array(place), pa.array(np.tile(batch.column(0).to_numpy(), ORDERS)), pa.array(blobs * ORDERS, pa.binary())], names=["place", "c", "v"])
+            sides = (_unit(blobs) @ planes > 0).reshape(len(blobs), orders, _PLANES) @ weights
+            place = (sides + (np.arange(orders) << _PLANES)).T.ravel()
+            yield pa.record_batch([pa.array(place), pa.array(np.tile(batch.column(0).to_numpy(), orders)), pa.array(blobs * orders, pa.binary())], names=["place", "c", "v"])
 
 
 def _best(ids: np.ndarray, vectors: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,6 +106,12 @@ def _side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _edges([_best(np.array(ids), _unit(blobs), LIST // 2)])
 
 
+def _search(vectors: DataFrame, dims: int, orders: int, search: int) -> DataFrame:
+    """Near vectors in ``orders`` random-projection orders; each ``search`` has its own."""
+    spread = vectors.select("c", "v").mapInArrow(lambda it: _orders(dims, orders, search, it), "place long, c long, v binary")
+    return spread.repartitionByRange("place", "c").sortWithinPartitions("place", "c").select("c", "v").mapInArrow(_side_by_side, _EDGES)
+
+
 def _among_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
@@ -137,6 +147,14 @@ def _audit(vectors: DataFrame, groups: DataFrame, threshold: float) -> float:
     return found / links if links else 1.0
 
 
+def _joined(links: DataFrame, groups: DataFrame) -> bool:
+    """Whether every link lies within a component."""
+    for end in ("a", "b"):
+        own = groups.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}"))
+        links = links.join(own, end, "left")
+    return links.where("label_a IS NULL OR label_b IS NULL OR label_a <> label_b").isEmpty()
+
+
 def _tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -181,20 +199,23 @@ def vector_groups(table: DataFrame, threshold: float = 0.95, id_col: str = "vec_
 
 def _links(vectors: DataFrame, dims: int, threshold: float) -> DataFrame:
     """``c, group, links`` of every class: its component, and rows within the threshold, itself included."""
-    spread = vectors.select("c", "v").mapInArrow(lambda it: _orders(dims, it), "place long, c long, v binary")
-    side_by_side = spread.repartitionByRange("place", "c").sortWithinPartitions("place", "c").select("c", "v").mapInArrow(_side_by_side, _EDGES)
-    lists = stored(_merged(side_by_side, threshold, LIST), "neighbours")
-    most = LIST
-    for _ in range(MOST_ROUNDS):
-        most *= 2
-        back = Window.partitionBy("a").orderBy(F.xxhash64("b", F.lit(most)))
+    orders = max(ORDERS, vectors.count().bit_length())  # near vectors stand close together less often in a larger table
+    lists = stored(_merged(_search(vectors, dims, orders, 0), threshold, LIST), "neighbours")
+    again = lists.select("a", "b", "near").limit(0)
+    for k in range(1, MOST_ROUNDS + 1):
+        most = LIST << min(k, GROWING_ROUNDS)
+        back = Window.partitionBy("a").orderBy(F.xxhash64("b", F.lit(k)))
         reverse = lists.select(F.col("b").alias("a"), F.col("a").alias("b")).withColumn("place", F.row_number().over(back))
         around = lists.where(F.col("place") <= LIST).select("a", "b").unionByName(reverse.where(F.col("place") <= LIST).select("a", "b"))
         near = around.join(vectors.select(F.col("c").alias("b"), "v"), "b").groupBy("a").agg(F.collect_list(F.struct("b", "v")).alias("around"))
-        lists = stored(_merged(lists.drop("place").unionByName(near.select("around").mapInArrow(_among_neighbours, _EDGES)), threshold, most), "neighbours")
+        known = lists.drop("place").unionByName(again).unionByName(near.select("around").mapInArrow(_among_neighbours, _EDGES))
+        lists = stored(_merged(known, threshold, most), "neighbours")
         groups = stored(connected_components(lists.where(F.col("near") >= threshold)), "vector-groups")
-        if _audit(vectors, groups, threshold) == 1.0:
+        again = stored(_search(vectors, dims, orders, k).where((F.col("a") != F.col("b")) & (F.col("near") >= threshold)), "links-again")
+        if _joined(again, groups) and _audit(vectors, groups, threshold) == 1.0:
             break
+    else:
+        raise RuntimeError(f"links between vectors are still missing after {MOST_ROUNDS} rounds")
 
     # All links lie within a component: count them tile by tile.
     sizes = groups.groupBy("label").count()

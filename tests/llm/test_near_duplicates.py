@@ -87,3 +87,16 @@ def test_vector_groups_equal_comparing_all_pairs(spark):
     want = [(i, int(n) - 1, c, i == c) for (i, _), n, c in zip(rows, near.sum(axis=1), want)]
     want += [(k, 0, k, True) for k in range(990, 995)] + [(995, 2, 995, True), (996, 2, 995, False), (996, 2, 995, False)]
     assert got == sorted(want)
+
+
+def test_rare_links_are_found_in_a_larger_table(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(40_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    other = x[:1000] + rng.normal(size=(1000, 64)) * 0.31 / 8  # a cosine of about 0.955
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    linked = np.flatnonzero((x[:1000] * other).sum(axis=1) >= 0.9501)
+    rows = [(k, v.tolist()) for k, v in enumerate(np.concatenate([x, other[linked]]))]
+    found = vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    pairs = found.where("NOT kept").select("vec_id", "component_id").collect()
+    assert len(linked) > 500 and sorted(map(tuple, pairs)) == [(40_000 + k, int(i)) for k, i in enumerate(linked)]
