@@ -30,6 +30,9 @@ _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins
 #: Elements that a new one of the same group closes, as their end tags may be left out.
 _CLOSED_BY = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 _CLOSES_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
+#: Elements that mark the main text, and those that say little inside them: menus have them, and articles too.
+_MAIN = {"article", "main"}
+_WEAK = set("a ul ol li dl dt dd header".split())
 _SPACE = re.compile(r"\s+")
 
 #: Labelled pages, made up for training: each line is a block of a page, ``+`` if it belongs to
@@ -85,6 +88,10 @@ LABELLED_BLOCKS = """
 + article>section>p 45
 + article>h2 5
 + article>ul>li 12
++ article>ol>li 12
++ article>dl>dt 2
++ article>dl>dd 12
++ article>h2>a 5
 + article>blockquote>p 25
 + article>pre 20
 + article>table>tr>td 3
@@ -93,8 +100,11 @@ LABELLED_BLOCKS = """
 + main>h1 7
 + main>div>p 40
 + main>ul>li 10
++ main>ol>li 10
 + div.content>p 50
 + div.content>h1 7
++ div.content>ul>li 12
++ div.content>ol>li 12
 + div.article>p 50
 + div.post>p 45
 + div.entry>p 40
@@ -208,7 +218,8 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     found = blocks(html or "")
     scores = []
     for block in found:
-        known = [weights[f] for f in block.around if f in weights]
+        weak = _WEAK if block.around & _MAIN else set()
+        known = [weights[f] for f in block.around - weak if f in weights]
         odds = min(known, default=0.5) if min(known, default=0) < -1 else max(known, default=0.5)
         scores.append(block.words * max(-3.0, min(3.0, odds)) - 0.2 * block.tags)
     best = (0.0, 0, 0)

@@ -134,3 +134,13 @@ def test_every_call_and_result_is_in_the_messages(spark):
         (1, 3, "repeated call", None), (1, 5, "no call", "lost"), (1, 1, None, "one"),
     ]
     assert json.loads(rows[4]["message"])["arguments"] == {"x": 1}
+
+
+def test_main_text_keeps_numbered_lists_and_linked_headings():
+    page = """<nav><ul><li><a href=x>Home</a></ul></nav><article><h1><a href=x>A linked title</a></h1><p>Some words that introduce the steps below.</p>
+      <ol><li>Open the box with care.<li>Read all of the notes.</ol><dl><dt>Box<dd>What holds the parts.</dl><h2><a href=y>Sources</a></h2>
+      <ul><li><a href=z>The book of boxes</a></ul></article><div><ul><li><a href=x>Next page</a></ul></div><footer>Some people 2020</footer>"""
+    assert main_text(page, train()).splitlines() == [
+        "A linked title", "Some words that introduce the steps below.", "Open the box with care.", "Read all of the notes.",
+        "Box", "What holds the parts.", "Sources", "The book of boxes",
+    ]
