@@ -19,13 +19,21 @@ from hourglass.llm.graph import stored
 from hourglass.llm.ngram_join import Similarity, ngram_components
 
 
-#: Documents whose best language is less sure than this are no text in any language known.
-MIN_LANGUAGE_SCORE = 0.3
+#: Documents whose best language is less sure than this are no text in any language known.  With
+#: four languages, 600 held-out texts scored 0.58 or more; random letters and Chinese 0.37 and 0.44.
+#: Six other unknown languages scored 0.54 to 0.99: the score can't tell them from known ones, and they stay.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter and those that no learned language fits."""
-    found = language_id.identify(docs, language_id.fit(docs))
+    """Drop documents without a letter and those that no learned language fits.
+
+    Without labels to learn from, all documents with a letter stay.
+    """
+    model = language_id.fit(docs)
+    if model is None:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
 
 

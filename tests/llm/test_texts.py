@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from hourglass.llm import language_id, secret_scan
 from hourglass.llm.bin_completion import complete_bins, pack_sequences
 from hourglass.llm.main_text import main_text, train
@@ -144,3 +145,8 @@ def test_main_text_keeps_numbered_lists_and_linked_headings():
         "A linked title", "Some words that introduce the steps below.", "Open the box with care.", "Read all of the notes.",
         "Box", "What holds the parts.", "Sources", "The book of boxes",
     ]
+
+
+def test_documents_without_any_label_stay(spark):
+    docs = spark.createDataFrame([(1, "the house", None), (2, "12 !", None), (3, None, None), (4, "das Haus", None)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()) == [1, 4]
