@@ -20,7 +20,9 @@ from hourglass.llm.main_text import extracted
 from hourglass.llm.near_vectors import vector_groups
 from hourglass.llm.ngram_join import Similarity, ngram_components
 from hourglass.llm.packed_ids import packed_matrix
+from hourglass.llm.repeated_lines import without_repeated_lines
 from hourglass.llm.sampled_pieces import sampled_segmentations
+from hourglass.llm.token_alignment import alignment_summary
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -85,3 +87,15 @@ def sampled_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three different segmentations of every turn of the conversations."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return sampled_segmentations(_table(spark, tables_dir, "conversations"), model, ["conv_id", "turn"])
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model fit each other in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment_summary(_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def lines_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that five or more share: counts, and a digest of what stays."""
+    found = without_repeated_lines(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
