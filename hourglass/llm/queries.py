@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hourglass.llm import secret_scan
 from hourglass.llm.bin_completion import pack_sequences
 from hourglass.llm.exact_dedup import exact_groups
+from hourglass.llm.hard_negatives import hard_negatives
 from hourglass.llm.language_id import fit, held_out, identify
 from hourglass.llm.main_text import extracted
 from hourglass.llm.near_vectors import vector_groups
@@ -89,6 +90,13 @@ def sampled_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampled_segmentations(_table(spark, tables_dir, "conversations"), model, ["conv_id", "turn"])
 
 
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, a seventh of all labels being shifted by one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", shifted), F.col("vec_id") % 100 == 0)
+
+
 def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level BPE and of a SentencePiece model fit each other in every document."""
     folder = os.environ["TOKENIZER_DIR"]
