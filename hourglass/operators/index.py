@@ -3,14 +3,20 @@
 Layout under an index root::
 
     <root>/_schema/          the docs schema as JSON, so an empty index still reads typed
-    <root>/docs/date=<hour>/     stored records + tokens + _key
+    <root>/docs/date=<hour>/     stored records + tokens and a key for each text field
     <root>/postings/date=<hour>/ field, term, _key, positions (sorted by term)
 
+Records keep all their own columns.  Each text field has its tokens (``tokens`` for
+``text``, ``<field>_tokens`` for others) and a key, the hash of these tokens.  Which
+fields are text is saved with the index.
+
 ``docs`` is the source of truth and answers every query alone; ``postings``
 is a derived accelerator keyed by the hash of a token list, so records with
-equal text share one postings row per term.  Appends add the postings of token
-lists that are new to their hours, before the documents themselves: a write that
-fails in between hides no record.  Replaced hours get new postings.
+equal text share one postings row per term.  An hour has the postings of all its
+documents or none, and hours without are scanned.  So a new index writes its documents
+first, and appends add the postings of token lists that are new to their hours before
+the documents: a write that fails in between hides no record.  Replaced hours get new
+postings.
 
 Writes rebalance rows on ``date``: each task writes only the hours it holds,
 and adaptive execution can split a busy hour over several tasks.  An index
@@ -21,12 +27,15 @@ owned by a stream has one more folder level, ``date=<hour>/batch=<id>/``
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.functions.hours import is_hour_key
+from hourglass.functions.matching import tokens_column
 from hourglass.functions.text import tokens
 
 DOCS = "docs"
@@ -73,14 +82,20 @@ def checked_hours(records: DataFrame) -> DataFrame:
     )
 
 
-def analyze(records: DataFrame, text_field: str = "text") -> DataFrame:
-    """Add ``tokens`` (analyzed ``text_field``) and ``_key`` (128-bit hash of the tokens).
+def key_column(field: str = "text") -> str:
+    """Name of the column that holds the key of a text field's tokens."""
+    return "_key" if field == "text" else f"_{field}_key"
+
+
+def analyze(records: DataFrame, text_fields: Sequence[str] = ("text",)) -> DataFrame:
+    """Add each text field's tokens and their key, a 128-bit hash.
 
     Tokens hold no white space, so joined by spaces they stay apart.
     """
-    return records.withColumn("tokens", tokens(text_field)).withColumn(
-        "_key", F.unhex(F.md5(F.array_join("tokens", " ")))
-    )
+    for field in text_fields:
+        own = tokens_column(field)
+        records = records.withColumn(own, tokens(field)).withColumn(key_column(field), F.unhex(F.md5(F.array_join(own, " "))))
+    return records
 
 
 def to_documents(
@@ -125,9 +140,9 @@ def to_documents(
 # ---- schema file ------------------------------------------------------------------------
 
 
-def _save_schema(spark: SparkSession, root: str, schema: T.StructType, text_field: str = "text") -> None:
-    """Write the docs schema and the analyzed field's name beside the index."""
-    payload = json.dumps({"schema": schema.jsonValue(), "text_field": text_field})
+def _save_schema(spark: SparkSession, root: str, schema: T.StructType, text_fields: Sequence[str] = ("text",)) -> None:
+    """Write the docs schema and the names of the text fields beside the index."""
+    payload = json.dumps({"schema": schema.jsonValue(), "text_fields": list(text_fields)})
     spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode(
         "overwrite"
     ).text(f"{root}/{SCHEMA_DIR}")
@@ -141,41 +156,46 @@ def load_schema(spark: SparkSession, root: str) -> T.StructType:
 
 
 def _index_info(spark: SparkSession, root: str) -> dict:
-    row = spark.read.text(f"{root}/{SCHEMA_DIR}").first()
-    info = json.loads(row[0])
-    if "schema" not in info:  # a file holding the schema alone
-        info = {"schema": info, "text_field": "text"}
-    return info
+    info = json.loads(spark.read.text(f"{root}/{SCHEMA_DIR}").first()[0])
+    return info if "schema" in info else {"schema": info}  # a file may hold the schema alone
 
 
-def index_roles(spark: SparkSession, root: str) -> dict:
-    """Field roles saved with an index: the analyzed text field."""
-    info = _index_info(spark, root)
-    return {"text_field": info.get("text_field", "text")}
+def text_fields_of(spark: SparkSession, root: str) -> list[str]:
+    """The text fields that an index was written with."""
+    return _index_info(spark, root).get("text_fields", ["text"])
+
+
+def stored_records(docs: DataFrame, text_fields: Sequence[str]) -> DataFrame:
+    """Documents as the records they were written from, with ``date`` last."""
+    own = {tokens_column(f) for f in text_fields} | {key_column(f) for f in text_fields} | {"date"}
+    return docs.select(*[c for c in docs.columns if c not in own], "date")
 
 
 # ---- postings -------------------------------------------------------------------------------
 
 
-def build_postings(docs: DataFrame, field: str = "text") -> DataFrame:
-    """Postings of a docs DataFrame: one row per (hour, token list, term).
+def build_postings(docs: DataFrame, text_fields: Sequence[str] = ("text",), held: DataFrame | None = None) -> DataFrame:
+    """Postings of a docs DataFrame: one row per (hour, field, token list, term).
 
     Token lists are deduplicated per hour first (map-side, so a text repeated
     many times costs one row per task), then exploded with positions.  The
     grouping keys extend the dedup keys, so the second aggregation reuses the
-    first one's partitioning without another shuffle.
+    first one's partitioning without another shuffle.  Token lists whose postings
+    are ``held`` already are left out.
     """
-    lists = (
-        docs.select("date", "_key", "tokens")
-        .where(F.size("tokens") > 0)
-        .dropDuplicates(["date", "_key"])
-    )
-    exploded = lists.select("date", "_key", F.posexplode("tokens").alias("pos", "term"))
-    return (
-        exploded.groupBy("date", "_key", "term")
-        .agg(F.sort_array(F.collect_list("pos")).alias("positions"))
-        .select(F.lit(field).alias("field"), "term", "_key", "positions", "date")
-    )
+    found = []
+    for field in text_fields:
+        own = docs.select("date", F.col(key_column(field)).alias("_key"), F.col(tokens_column(field)).alias("tokens"))
+        lists = own.where(F.size("tokens") > 0).dropDuplicates(["date", "_key"])
+        if held is not None:
+            lists = lists.join(held.where(F.col("field") == field).select("date", "_key"), ["date", "_key"], "left_anti")
+        exploded = lists.select("date", "_key", F.posexplode("tokens").alias("pos", "term"))
+        found.append(
+            exploded.groupBy("date", "_key", "term")
+            .agg(F.sort_array(F.collect_list("pos")).alias("positions"))
+            .select(F.lit(field).alias("field"), "term", "_key", "positions", "date")
+        )
+    return reduce(DataFrame.unionByName, found)
 
 
 def _write_postings(postings: DataFrame, root: str) -> None:
@@ -192,17 +212,35 @@ def _write_postings(postings: DataFrame, root: str) -> None:
 def rebuild_postings(spark: SparkSession, root: str, hours: DataFrame) -> None:
     """Rebuild the postings of the given hours (a DataFrame with ``date``) from docs."""
     docs = read_docs(spark, root).join(hours.select("date").distinct(), "date", "left_semi")
-    _write_postings(build_postings(docs), root)
+    _write_postings(build_postings(docs, text_fields_of(spark, root)), root)
+
 
+def _dates(df: DataFrame) -> list[str]:
+    """The distinct hours of ``df``, at most one short key for each hour."""
+    return sorted(r[0] for r in df.select("date").distinct().collect())
 
-def add_postings(docs: DataFrame, root: str) -> None:
-    """Add the postings of token lists that their hours do not hold yet; no old row is rewritten."""
+
+def add_postings(docs: DataFrame, root: str, *, new_hours: bool = True) -> None:
+    """Add the postings of documents about to be appended; no old row is rewritten.
+
+    Afterwards each hour of ``docs`` has the postings of all it holds.  Hours that have
+    none yet get those of their earlier documents too; with ``new_hours=False`` they
+    stay without.
+    """
     spark = docs.sparkSession
-    hours = [r[0] for r in docs.select("date").distinct().collect()]  # one short key for each hour written
-    held = read_postings(spark, root).where(F.col("date").isin(*hours)).select("date", "_key")
-    new = build_postings(docs.join(held, ["date", "_key"], "left_anti"))
+    fields = text_fields_of(spark, root)
+    hours = _dates(docs)
+    held = read_postings(spark, root, None).where(F.col("date").isin(*hours))
+    posted = _dates(held)
+    if new_hours:
+        earlier = read_docs(spark, root).where(F.col("date").isin(*[h for h in hours if h not in posted]))
+        parts = ["date", *map(key_column, fields), *map(tokens_column, fields)]
+        docs = docs.select(parts).unionByName(earlier.select(parts))
+    else:
+        docs = docs.where(F.col("date").isin(*posted))
     (
-        new.hint("rebalance", "date")
+        build_postings(docs, fields, held)
+        .hint("rebalance", "date")
         .sortWithinPartitions("date", "term")
         .write.mode("append")
         .partitionBy("date")
@@ -213,7 +251,7 @@ def add_postings(docs: DataFrame, root: str) -> None:
 def hours_without_postings(docs: DataFrame, postings: DataFrame) -> Column:
     """Whether a row's hour has documents but no postings, as a filter that prunes folders."""
     bare = docs.select("date").distinct().join(postings.select("date").distinct(), "date", "left_anti")
-    return F.col("date").isin(*[r[0] for r in bare.collect()])  # at most one short key for each hour
+    return F.col("date").isin(*_dates(bare))
 
 
 def complete_postings(docs: DataFrame, postings: DataFrame) -> DataFrame:
@@ -237,32 +275,35 @@ def write_index(
     root: str,
     *,
     max_docs: int | None = None,
-    text_field: str = "text",
+    text_fields: Sequence[str] = ("text",),
     postings: bool = True,
 ) -> DataFrame:
     """Index records under their own hours, appending to what the hours hold.
 
     ``records`` needs ``date`` (derived from ``timestamp`` when absent) and the
-    text column.  A null or malformed ``date`` fails the job.  Existing rows and
-    duplicates are kept.  ``max_docs`` caps the rows of a file.  Empty input writes no hour folder.  Returns the docs
-    read back.
+    ``text_fields``; all its columns are kept.  A null or malformed ``date`` fails the job.
+    Existing rows and duplicates are kept.  ``max_docs`` caps the rows of a file.  With
+    ``postings=False`` only hours that have postings already get more of them.  Empty
+    input writes no hour folder.  Returns the docs read back.
     """
     spark = records.sparkSession
     if "date" not in records.columns:
         from hourglass.sources.feed import with_hour
 
         records = with_hour(records)
-    docs = analyze(checked_hours(records), text_field)
-    schema = docs.schema
+    docs = analyze(checked_hours(records), text_fields)
     if path_exists(spark, f"{root}/{SCHEMA_DIR}"):
         saved = load_schema(spark, root)
-        if [(f.name, f.dataType.simpleString()) for f in saved] != [(f.name, f.dataType.simpleString()) for f in schema]:
+        if [(f.name, f.dataType.simpleString()) for f in saved] != [(f.name, f.dataType.simpleString()) for f in docs.schema]:
             raise ValueError("records do not fit the index's schema")
     else:
-        _save_schema(spark, root, schema, text_field)
-    if postings:
-        add_postings(docs, root)
+        _save_schema(spark, root, docs.schema, text_fields)
+    is_new = not path_exists(spark, f"{root}/{DOCS}")
+    if not is_new:
+        add_postings(docs, root, new_hours=postings)
     _docs_writer(docs, max_docs).mode("append").parquet(f"{root}/{DOCS}")
+    if is_new and postings:
+        _write_postings(build_postings(read_docs(spark, root), text_fields), root)
     return read_docs(spark, root)
 
 
@@ -272,7 +313,7 @@ def replace_hours(
     hours: list[str],
     *,
     max_docs: int | None = None,
-    text_field: str = "text",
+    text_fields: Sequence[str] = ("text",),
 ) -> None:
     """Make each hour of ``hours`` hold exactly the given records.
 
@@ -281,7 +322,6 @@ def replace_hours(
     Rows whose ``date`` is not in ``hours`` fail the job.  Hours not listed are
     untouched.  Postings of the listed hours are rebuilt.
     """
-    spark = records.sparkSession
     allowed = F.array(*[F.lit(h) for h in hours]) if hours else F.array().cast("array<string>")
     guarded = records.withColumn(
         "date",
@@ -289,29 +329,32 @@ def replace_hours(
             F.raise_error(F.lit("row outside the hours being replaced"))
         ),
     )
-    docs = analyze(checked_hours(guarded), text_field)
-    if not path_exists(spark, f"{root}/{SCHEMA_DIR}"):
-        _save_schema(spark, root, docs.schema, text_field)
+    docs = analyze(checked_hours(guarded), text_fields)
+    if not path_exists(docs.sparkSession, f"{root}/{SCHEMA_DIR}"):
+        _save_schema(docs.sparkSession, root, docs.schema, text_fields)
+    replace_docs(docs, root, hours, max_docs=max_docs)
+
+
+def replace_docs(docs: DataFrame, root: str, hours: list[str], *, max_docs: int | None = None) -> None:
+    """:func:`replace_hours` for analyzed documents; ``docs`` may not be read from the same index."""
+    spark = docs.sparkSession
     (
         _docs_writer(docs, max_docs)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(f"{root}/{DOCS}")
     )
-    has_terms = dict(docs.groupBy("date").agg(F.max(F.size("tokens") > 0)).collect())  # <= len(hours)
-    written = set(has_terms)
-    data_schema = T.StructType([f for f in docs.schema if f.name != "date"])
-    post_schema = T.StructType([f for f in POSTINGS_SCHEMA if f.name != "date"])
-    for h in hours:
-        if has_terms.get(h):
-            continue
-        # An hour without records loses both; one with blank texts only, its postings.
-        for sub, sch in ((POSTINGS, post_schema),) if h in written else ((DOCS, data_schema), (POSTINGS, post_schema)):
-            target = f"{root}/{sub}/date={h}"
-            if path_exists(spark, target):
-                spark.createDataFrame([], sch).write.mode("overwrite").parquet(target)
-    hour_df = spark.createDataFrame([(h,) for h in sorted(written)], "date string")
-    rebuild_postings(spark, root, hour_df)
+    # An empty result writes no folder, so what the hours held before would stay: it is
+    # cleared by an empty file, as are the postings of hours that have no terms any more.
+    written = _dates(docs)  # reads the hours alone
+    has_terms = reduce(lambda a, b: a | b, [F.size(tokens_column(f)) > 0 for f in text_fields_of(spark, root)])
+    termed = _dates(read_docs(spark, root).where(F.col("date").isin(*written) & has_terms))
+    for sub, schema, filled in ((DOCS, docs.schema, written), (POSTINGS, POSTINGS_SCHEMA, termed)):
+        data = T.StructType([f for f in schema if f.name != "date"])
+        for h in hours:
+            if h not in filled and path_exists(spark, f"{root}/{sub}/date={h}"):
+                spark.createDataFrame([], data).write.mode("overwrite").parquet(f"{root}/{sub}/date={h}")
+    rebuild_postings(spark, root, spark.createDataFrame([(h,) for h in termed], "date string"))
 
 
 # ---- reads ------------------------------------------------------------------------------------
@@ -342,17 +385,18 @@ def read_docs(spark: SparkSession, root: str) -> DataFrame:
     return found.select(*[F.col(f.name).cast(f.dataType) for f in schema])
 
 
-def read_postings(spark: SparkSession, root: str) -> DataFrame:
-    """The index's postings; empty when none were written."""
+def read_postings(spark: SparkSession, root: str, field: str | None = "text") -> DataFrame:
+    """The postings of one text field, or of all with ``field=None``; empty when none were written."""
     path = f"{root}/{POSTINGS}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], POSTINGS_SCHEMA)
-    return (
+    found = (
         spark.read.schema(POSTINGS_SCHEMA)
         .option("basePath", path)
         .option("pathGlobFilter", "*.parquet")
         .parquet(path)
     )
+    return found if field is None else found.where(F.col("field") == field)
 
 
 def record_postings(docs: DataFrame, field: str = "text") -> DataFrame:
@@ -393,6 +437,21 @@ def file_counts(docs: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n_docs"), F.countDistinct("_file").alias("n_files"))
 
 
+def file_sizes(docs: DataFrame) -> DataFrame:
+    """Per hour: documents, data files and their bytes, in all and for each file.
+
+    Sizes come from the metadata that Spark reads with each file.
+    """
+    file = F.col("_metadata")
+    per_file = docs.groupBy("date", file["file_path"].alias("_path"), file["file_size"].alias("n_bytes")).agg(F.count("*").alias("n_docs"))
+    return per_file.groupBy("date").agg(
+        F.sum("n_docs").alias("n_docs"),
+        F.count("*").alias("n_files"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.collect_list(F.struct("n_docs", "n_bytes")).alias("files"),
+    )
+
+
 def shard_catalog(shard_docs: DataFrame, cap: int = DEFAULT_MAX_DOCS) -> DataFrame:
     """Per folder hour of a shard index: shards, documents, largest shard, shards over cap."""
     per_shard = shard_docs.groupBy("date", "shard").agg(F.count(F.lit(1)).alias("n"))
@@ -473,15 +532,14 @@ def audit(spark: SparkSession, root: str) -> DataFrame:
 
     Expected postings are rebuilt from the documents (one row per hour, token
     list and term) and compared with the stored ones by a full outer join on
-    (hour, key, term, positions).  status is ``ok`` when they are equal,
+    (hour, field, key, term, positions).  status is ``ok`` when they are equal,
     ``missing`` when the hour has documents but no postings, ``stale``
     otherwise.
     """
     docs = read_docs(spark, root)
-    stored = read_postings(spark, root).select("date", "_key", "term", "positions")
-    stored = stored.groupBy("date", "_key", "term").agg(F.first("positions").alias("_have"), F.count("*").alias("_copies"))
-    expected = build_postings(docs).select("date", "_key", "term", "positions")
-    keys = ["date", "_key", "term"]
+    stored = read_postings(spark, root, None).groupBy("date", "field", "_key", "term").agg(F.first("positions").alias("_have"), F.count("*").alias("_copies"))
+    expected = build_postings(docs, text_fields_of(spark, root)).select("date", "field", "_key", "term", "positions")
+    keys = ["date", "field", "_key", "term"]
     cmp = (
         expected.withColumnRenamed("positions", "_want")
         .join(stored, keys, "full_outer")
@@ -517,7 +575,15 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def compact_index(spark: SparkSession, root: str, *, cap: int = DEFAULT_MAX_DOCS, hours: list[str] | None = None) -> DataFrame:
+def import_docs(docs: DataFrame, root: str) -> None:
+    """Take over another index's documents as they are, filed by their ``date``, to lay out their files anew."""
+    _save_schema(docs.sparkSession, root, docs.schema, [])
+    _docs_writer(docs, None).mode("append").parquet(f"{root}/{DOCS}")
+
+
+def compact_index(
+    spark: SparkSession, root: str, *, cap: int = DEFAULT_MAX_DOCS, hours: list[str] | None = None, order: list[str] | None = None
+) -> DataFrame:
     """Repack the docs of an index into ceil(n / cap) files per hour, in place.
 
     The hours (all, or ``hours``) are first compacted into a staging folder
@@ -525,7 +591,8 @@ def compact_index(spark: SparkSession, root: str, *, cap: int = DEFAULT_MAX_DOCS
     then written whole, by one task, into the index with dynamic partition
     overwrite, so every compacted hour is replaced at once and other hours are
     untouched.  The staging folder is removed afterwards.  Postings do not
-    depend on file layout and stay as they are.  Returns per-hour file counts.
+    depend on file layout and stay as they are.  ``order`` names the columns that
+    rows are numbered by.  Returns per-hour file counts.
     """
     from hourglass.session import new_work_dir
 
@@ -534,7 +601,7 @@ def compact_index(spark: SparkSession, root: str, *, cap: int = DEFAULT_MAX_DOCS
         docs = docs.where(F.col("date").isin(*hours))
     staging = new_work_dir(spark, "compact-staging")
     try:
-        compact(docs, staging, cap=cap, order=["_key", "timestamp", "post_id"] if "post_id" in docs.columns else ["_key"])
+        compact(docs, staging, cap=cap, order=order or [c for c in ("_key", "timestamp", "post_id") if c in docs.columns])
         staged = spark.read.option("basePath", staging).parquet(staging)
         (
             staged.withColumn("_file", F.col("_metadata.file_path"))

@@ -9,11 +9,13 @@ ordinary DataFrame that can feed further Spark work.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions.hours import key_of
-from hourglass.operators.index import hours_without_postings, read_docs, read_postings
+from hourglass.operators.index import hours_without_postings, key_column, read_docs, read_postings
 
 RESULT_COLUMNS = ["post_id", "author", "text", "timestamp", "date"]
 
@@ -65,13 +67,14 @@ def search_indexed(
     root: str,
     predicate: Column,
     *,
-    terms: list[str],
+    terms: Sequence[str] | Mapping[str, Sequence[str]],
     start=None,
     end=None,
 ) -> DataFrame:
     """Search through the postings, then recheck the predicate on the candidates.
 
-    ``terms`` names terms of which every hit holds at least one.  Candidate
+    ``terms`` names terms of which every hit holds at least one; for fields other
+    than ``text``, such terms by field.  Candidate
     (hour, token list) keys come from the postings of the searched hours;
     documents are fetched by a semi join on those keys and the full predicate
     is rechecked, so a hash collision can never add a wrong hit.  Hours that
@@ -82,13 +85,12 @@ def search_indexed(
     hi = key_of(end) if end is not None else None
     in_range = hour_between(lo, hi)
     docs = read_docs(spark, root).where(in_range)
-    postings = read_postings(spark, root).where(in_range)
-    candidates = (
-        postings.where(F.col("term").isin(*list(dict.fromkeys(terms))))
-        .select("date", "_key")
-        .distinct()
-    )
-    via_postings = docs.join(candidates, ["date", "_key"], "left_semi")
+    postings = read_postings(spark, root, None).where(in_range)
+    via_postings = docs
+    for field, own in (terms if isinstance(terms, Mapping) else {"text": terms}).items():
+        held = postings.where((F.col("field") == field) & F.col("term").isin(*dict.fromkeys(own)))
+        keys = held.select("date", F.col("_key").alias(key_column(field))).distinct()
+        via_postings = via_postings.join(keys, keys.columns, "left_semi")
     scanned = docs.where(hours_without_postings(docs, postings))
     return via_postings.unionByName(scanned).where(predicate)
 

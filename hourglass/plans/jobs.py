@@ -16,7 +16,6 @@ from hourglass.functions.hours import HOUR_MS, hour_key, hour_start_millis, inst
 from hourglass.operators import index as ix
 from hourglass.sources import feed
 from hourglass.sources.legacy import restore
-from hourglass.session import cut_lineage
 
 INDEX_COLUMNS = ["post_id", "date", "timestamp", "text", "tokens"]
 QUARANTINE = "quarantine"
@@ -81,7 +80,7 @@ def index_backfill(posts: DataFrame, root: str, held_hours: DataFrame, *, start:
     """Index every hour since ``start`` that is held neither by ``held_hours`` nor by the index.
 
     Held hours are never rewritten, even when they look partial, and a second
-    run adds nothing.  Invalid rows are quarantined.  Returns the rows added.
+    run adds nothing.  Invalid rows are quarantined.  Returns the rows added, as indexed.
     """
     spark = posts.sparkSession
     start = key_of(start)
@@ -90,11 +89,11 @@ def index_backfill(posts: DataFrame, root: str, held_hours: DataFrame, *, start:
     held = held_hours.select("date")
     if ix.path_exists(spark, f"{root}/{ix.SCHEMA_DIR}"):
         held = held.unionByName(ix.read_docs(spark, root).select("date"))
-    todo = valid.where(F.col("date") >= F.lit(start)).join(held.distinct(), "date", "left_anti")
-    # The plan reads the index it is about to grow: fix the rows first.
-    todo = cut_lineage(todo)
-    ix.write_index(todo, root)
-    return ix.analyze(todo).select(*INDEX_COLUMNS)
+    # The hours are fixed first, as a list of keys: the index is about to grow.
+    wanted = valid.where(F.col("date") >= F.lit(start))
+    hours = [r[0] for r in wanted.select("date").distinct().join(held.distinct(), "date", "left_anti").collect()]
+    docs = ix.write_index(wanted.where(F.col("date").isin(*hours)), root)
+    return docs.where(F.col("date").isin(*hours)).select(*INDEX_COLUMNS)
 
 
 def accepted_launches(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -110,13 +109,9 @@ def accepted_launches(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def last_launch_per_hour(accepted: DataFrame) -> DataFrame:
-    """For each hour covered by an accepted launch, the last launch covering it.
-
-    Launches run in ``launched_ts`` order, ties by ``window_id``; a later
-    launch replaces the hours of its window, so the last one decides.
-    """
-    hours = accepted.select(
+def launches_by_hour(accepted: DataFrame) -> DataFrame:
+    """Every accepted launch once for each hour (``date``) of its window."""
+    return accepted.select(
         "window_id",
         "launched_ts",
         "calc_start",
@@ -125,15 +120,35 @@ def last_launch_per_hour(accepted: DataFrame) -> DataFrame:
         F.explode(
             F.sequence(F.col("calc_start"), F.col("calc_end") - F.lit(HOUR_MS), F.lit(HOUR_MS))
         ).alias("_hour_ms"),
-    ).withColumn("date", hour_key("_hour_ms"))
+    ).withColumn("date", hour_key("_hour_ms")).drop("_hour_ms")
+
+
+def last_launch_per_hour(accepted: DataFrame) -> DataFrame:
+    """For each hour covered by an accepted launch, the last launch covering it.
+
+    Launches run in ``launched_ts`` order, ties by ``window_id``; a later
+    launch replaces the hours of its window, so the last one decides.
+    """
     latest = Window.partitionBy("date").orderBy(F.desc("launched_ts"), F.desc("window_id"))
     return (
-        hours.withColumn("_rn", F.row_number().over(latest))
+        launches_by_hour(accepted)
+        .withColumn("_rn", F.row_number().over(latest))
         .where(F.col("_rn") == 1)
-        .drop("_rn", "_hour_ms", "launched_ts")
+        .drop("_rn")
     )
 
 
+def _not_filed(posts: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The rows whose time lies in a launch's window but which can't be filed in it, with ``reason`` and ``window_id``."""
+    own_hour = hour_key("timestamp")
+    odd = feed.with_hour(posts).withColumn("reason", feed.invalid_reason()).withColumn("_hour", own_hour)
+    odd = odd.where(F.col("reason").isNotNull() | (F.col("date") != F.col("_hour")))  # others lie in their window
+    launches = launches_by_hour(accepted).select("window_id", "calc_start", "calc_end", F.col("date").alias("_hour"))
+    outside = ~F.col("date").between(hour_key("calc_start"), hour_key(F.col("calc_end") - 1))
+    selected = odd.join(launches, "_hour").withColumn("reason", F.coalesce("reason", F.when(outside, feed.OUTSIDE_WINDOW)))
+    return selected.where(F.col("reason").isNotNull()).drop("_hour", "calc_start", "calc_end")
+
+
 def replay_launches(posts: DataFrame, windows: DataFrame, root: str) -> DataFrame:
     """The index that running the launch log in order leaves behind.
 
@@ -142,11 +157,13 @@ def replay_launches(posts: DataFrame, windows: DataFrame, root: str) -> DataFram
     one pass: each hour takes the rows its last launch would select (valid,
     filed under that hour, event time inside that launch's window), and each
     hour is written once with its last launch's file cap.  Rejected launches
-    go to the quarantine with a reason and change nothing.
+    go to the quarantine with a reason and change nothing; so do the rows that a
+    launch selects but can't file, with its ``window_id``.
     """
     spark = posts.sparkSession
     accepted, rejected = accepted_launches(windows)
     _quarantine(rejected, root, "launches")
+    _quarantine(_not_filed(posts, accepted), root, "launch_rows")
     last = last_launch_per_hour(accepted)
     valid = feed.valid_rows(posts)
     rows = valid.join(last, "date").where(
@@ -154,7 +171,7 @@ def replay_launches(posts: DataFrame, windows: DataFrame, root: str) -> DataFram
     )
     caps = sorted(r[0] for r in last.select("max_doc").distinct().collect())  # a few values
     for cap in caps:
-        part = rows.where(F.col("max_doc") == cap).drop("window_id", "calc_start", "calc_end", "max_doc")
+        part = rows.where(F.col("max_doc") == cap).select(*valid.columns)
         hours_of_cap = [r[0] for r in last.where(F.col("max_doc") == cap).select("date").collect()]
         ix.replace_hours(part, root, hours_of_cap, max_docs=int(cap))
     docs = ix.read_docs(spark, root)
@@ -220,17 +237,17 @@ def consolidate(posts: DataFrame, shard_docs: DataFrame, root: str) -> DataFrame
 
     An hour that some restored legacy document belongs to (by its own
     timestamp) holds exactly those documents; every other hour holds the
-    valid feed rows filed under it.  Legacy documents without a valid
-    timestamp are quarantined.  Postings are built for every hour.
+    valid feed rows filed under it.  Legacy documents without a timestamp that
+    has an hour are quarantined.  Postings are built for every hour.
     """
     spark = posts.sparkSession
     r = restore(shard_docs)
     _quarantine(
-        r.where(F.col("timestamp").isNull()).select("shard", "doc_no", "date", "fields"),
+        r.where(F.col("own_hour").isNull()).select("shard", "doc_no", "date", "fields"),
         root,
         "legacy",
     )
-    legacy = r.where(F.col("timestamp").isNotNull()).select(
+    legacy = r.where(F.col("own_hour").isNotNull()).select(
         F.lit("legacy").alias("origin"),
         F.col("own_hour").alias("date"),
         "timestamp",

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions import matching as M
-from hourglass.functions.hours import hour_key, instant_to_millis, millis_to_instant, parse_hour
+from hourglass.functions.hours import HOUR_KEY_FORMAT, HOUR_MS, hour_key, instant_to_millis, millis_to_instant, parse_hour
 from hourglass.functions.text import TOKEN_PATTERN, tokens
 from hourglass.operators import index as ix
-from hourglass.operators import legacy, rank, search, vocabulary
-from hourglass.plans import jobs, requests
+from hourglass.operators import legacy, rank, search, threads, vocabulary
+from hourglass.plans import jobs, requests, upkeep
 from hourglass.session import new_work_dir
 from hourglass.sources.feed import read_posts, time_window, valid_rows
 from hourglass.sources.legacy import read_shard_docs
@@ -39,7 +39,6 @@ RANGE_START = dt.datetime(2026, 2, 3, 5, 30, tzinfo=UTC)
 RANGE_END = dt.datetime(2026, 2, 5, 3, 10, tzinfo=UTC)
 FIRST_HOUR, LAST_HOUR = "2026-02-03-00", "2026-02-05-23"
 APPEND_CUTOFF = dt.datetime(2026, 2, 9, tzinfo=UTC)
-FULL_SPAN = (dt.datetime(2026, 2, 2, tzinfo=UTC), dt.datetime(2026, 2, 17, tzinfo=UTC))
 JOB_WINDOW = (dt.datetime(2026, 2, 10, tzinfo=UTC), dt.datetime(2026, 2, 11, tzinfo=UTC))
 FILE_CAP = 50
 COMPACT_CAP = 100
@@ -48,6 +47,10 @@ BACKFILL_FROM = "2026-02-04-00"
 PAGE = 10
 REGEXP = "(un|ver|gr)[a-zä]+(heit|ly)"
 RANGE_LO, RANGE_HI = "ve", "vf"
+ERASED_AUTHORS = [" Dailyfeed_Relay ", "tovpelekk7500"]
+EVENT_TEXT_FIELDS = ["event_type", "props"]
+EVENT_CLAUSES = {"event_type": "click", "props": "9"}
+EVENT_HOURS = ("2024-01-03-00", "2024-01-25-23")
 
 
 def table(tables_dir: str, name: str) -> str:
@@ -123,16 +126,41 @@ def index_capped_files(spark, tables_dir):
 
 
 def index_compact(spark, tables_dir):
-    """Repack the older index into ceil(n / COMPACT_CAP) files per hour, in a new location."""
+    """Take over the older index's documents, then repack each hour in place into ceil(n / COMPACT_CAP) files."""
     sd = shard_docs(spark, tables_dir)
-    path = new_work_dir(spark, "compacted")
-    packed = ix.compact(sd, path, cap=COMPACT_CAP, order=["shard", "doc_no"])
+    root = new_work_dir(spark, "older-index")
+    ix.import_docs(sd, root)
+    packed = ix.compact_index(spark, root, cap=COMPACT_CAP, order=["shard", "doc_no"])
     before = sd.groupBy("date").agg(F.countDistinct("shard").alias("shards_before"))
-    return ix.file_counts(packed).join(before, "date").select(
+    return packed.join(before, "date").select(
         "date", "n_docs", "shards_before", F.col("n_files").alias("files_after")
     )
 
 
+def index_file_sizes(spark, tables_dir):
+    """Bytes and rows of every file of the feed index."""
+    return ix.file_sizes(indexed_docs(spark, tables_dir))
+
+
+def index_erase_author(spark, tables_dir):
+    """Index the feed, then erase all that two accounts wrote, however their handles are spelt."""
+    root = new_work_dir(spark, "erase")
+    ix.write_index(valid_rows(posts(spark, tables_dir)), root)
+    return upkeep.erase_authors(spark, root, ERASED_AUTHORS)
+
+
+def index_fill_gaps(spark, tables_dir):
+    """Migrate the older index, then append the feed records that its hours lack."""
+    root = new_work_dir(spark, "fill-gaps")
+    ix.write_index(legacy.migrate(shard_docs(spark, tables_dir))[0].drop("tokens"), root)
+    return upkeep.fill_gaps(posts(spark, tables_dir), root)
+
+
+def reindex_plan(spark, tables_dir):
+    """Hours whose last launch missed records that arrived after it."""
+    return upkeep.rerun_plan(posts(spark, tables_dir), read_index_windows(spark, table(tables_dir, "index_windows")))
+
+
 def index_catalog(spark, tables_dir):
     """Hours of the older index with shard and document counts."""
     return ix.shard_catalog(shard_docs(spark, tables_dir))
@@ -230,9 +258,11 @@ def partition_path(spark, tables_dir):
 
 
 def index_audit(spark, tables_dir):
-    """Check that every hour's postings agree with its documents."""
+    """Index the whole feed as one window, then check that every hour's postings agree with its documents."""
     root = new_work_dir(spark, "audit")
-    jobs.index_window(posts(spark, tables_dir), root, start=FULL_SPAN[0], end=FULL_SPAN[1])
+    p = posts(spark, tables_dir)
+    first, last = p.agg(F.min("timestamp"), F.max("timestamp")).first()
+    jobs.index_window(p, root, start=first // HOUR_MS * HOUR_MS, end=(last // HOUR_MS + 1) * HOUR_MS)
     return ix.audit(spark, root)
 
 
@@ -264,6 +294,27 @@ def search_indexed(spark, tables_dir):
     return search.restore(hits)
 
 
+def search_threads(spark, tables_dir):
+    """Every reply thread in which a rare word occurs, whole."""
+    found = threads.threads_with(indexed_docs(spark, tables_dir), M.term(RARE_TERMS[0]))
+    return found.select("thread_id", "post_id", "reply_to", "author", "text", "timestamp", "date", "is_hit")
+
+
+def event_log_search(spark, tables_dir):
+    """Events of one type whose properties hold a word, from an index of the event log in its own shape.
+
+    Events without a time can't be filed and go to the quarantine.
+    """
+    events = spark.read.parquet(table(tables_dir, "events"))
+    root = new_work_dir(spark, "event-index")
+    jobs._quarantine(events.where("ts IS NULL"), root, "events")
+    filed = events.where("ts IS NOT NULL").withColumn("date", F.date_format("ts", HOUR_KEY_FORMAT))
+    ix.write_index(filed, root, text_fields=EVENT_TEXT_FIELDS)
+    clauses = M.boolean(must=[M.term(t, field) for field, t in EVENT_CLAUSES.items()])
+    hits = search.search_indexed(spark, root, clauses, terms={field: [t] for field, t in EVENT_CLAUSES.items()}, start=EVENT_HOURS[0], end=EVENT_HOURS[1])
+    return ix.stored_records(hits, EVENT_TEXT_FIELDS)
+
+
 def match_all(spark, tables_dir):
     return _hits(indexed_docs(spark, tables_dir), M.match_all())
 
@@ -402,6 +453,18 @@ def search_after(spark, tables_dir):
     return rank.search_after(scored, PAGE, (last["score"], last["post_id"]))
 
 
+def rank_query(spark, tables_dir):
+    """Records on one word, ranked by a phrase, by two rarer words in a nested query, and by a prefix."""
+    nested = rank.Query(must=[rank.term_clause("the", 0.5)], should=[rank.term_clause("tarnak"), rank.term_clause("ombra", 1.5)], boost=3.0)
+    query = rank.Query(
+        must=[rank.term_clause(COMMON_TERM)],
+        filter=[rank.constant_clause(M.numeric_range("likes", 0, 500), 1.0)],
+        should=[rank.phrase_clause(["ombra", "lesk"], 2.0), nested, rank.constant_clause(M.prefix("quis"), 0.25)],
+        must_not=[rank.term_clause("morrel")],
+    )
+    return rank.ranked(_records(spark, tables_dir), query)
+
+
 def search_page_walk(spark, tables_dir):
     return rank.page_walk(rank_bm25(spark, tables_dir), PAGE)
 
@@ -525,6 +588,12 @@ def request_hit_counts(spark, tables_dir):
     return requests.hit_counts(reqs, _request_hits(spark, tables_dir, reqs))
 
 
+def request_explain(spark, tables_dir):
+    """The hours that each request of the log scans, and the terms its pattern stands for."""
+    docs, postings = indexed_docs(spark, tables_dir), _index_postings(spark, tables_dir)
+    return requests.in_batches(_requests(spark, tables_dir), lambda part: requests.explain(docs, part, postings))
+
+
 def request_top_k(spark, tables_dir):
     """The first ranked page of every accepted request in the log."""
     docs, postings = indexed_docs(spark, tables_dir), _index_postings(spark, tables_dir)
@@ -730,6 +799,27 @@ RANK_CONSTANT_SQL = (
     " + CASE WHEN list_contains(tokens, 'tarnak') THEN 1.0 ELSE 0 END, 6) AS score"
     f" FROM {_RECORDS_SQL} r WHERE list_has_any(tokens, {RANK_TERMS!r})"
 )
+_TERM_TF_SQL = "len(list_filter(r.tokens, lambda x: x = '{}'))"
+
+
+def _clause_sql(terms: list[str], tf: str, boost: float) -> str:
+    dfs = [f"(SELECT count(*) FROM {_RECORDS_SQL} q WHERE list_contains(q.tokens, '{t}'))" for t in terms]
+    idf = " + ".join(f"ln(1 + (s.n - {df} + 0.5) / ({df} + 0.5))" for df in dfs)
+    return f"CASE WHEN {tf} > 0 THEN {boost} * ({idf}) * {tf} / ({tf} + 1.2 * (0.25 + 0.75 * len(r.tokens) / (s.l / s.n))) ELSE 0 END"
+
+
+def _terms_sql(**boosts: float) -> str:
+    return " + ".join(_clause_sql([t], _TERM_TF_SQL.format(t), b) for t, b in boosts.items())
+
+
+_PHRASE_TF_SQL = "len(list_filter(range(1, len(r.tokens) + 1), lambda i: r.tokens[i] = 'ombra' AND r.tokens[i + 1] = 'lesk'))"
+RANK_QUERY_SQL = (
+    f"SELECT r.post_id, round({_terms_sql(velmora=1.0)} + {_clause_sql(['ombra', 'lesk'], _PHRASE_TF_SQL, 2.0)}"
+    f" + CASE WHEN list_contains(r.tokens, 'the') THEN 3.0 * ({_terms_sql(the=0.5, tarnak=1.0, ombra=1.5)}) ELSE 0 END"
+    " + CASE WHEN len(list_filter(r.tokens, lambda x: starts_with(x, 'quis'))) > 0 THEN 0.25 ELSE 0 END, 6) AS score"
+    f" FROM (SELECT DISTINCT post_id, tokens, likes FROM {_DOCS_SQL} x) r, {_STATS_SQL} s"
+    " WHERE list_contains(r.tokens, 'velmora') AND likes BETWEEN 0 AND 500 AND NOT list_contains(r.tokens, 'morrel')"
+)
 SEARCH_TOP_K_SQL = (
     f"SELECT CAST(row_number() OVER (ORDER BY score DESC, post_id) AS INTEGER) AS rank, post_id, score"
     f" FROM ({RANK_BM25_SQL}) ORDER BY score DESC, post_id LIMIT {PAGE}"
@@ -817,11 +907,46 @@ INDEX_CONSOLIDATE_SQL = (
     f" FROM {_DOCS_SQL} d WHERE \"date\" NOT IN (SELECT \"date\" FROM l)"
 )
 INDEX_AUDIT_SQL = (
-    f'WITH d AS (SELECT * FROM {_DOCS_SQL} x WHERE "timestamp" >= {_ms(FULL_SPAN[0])}'
-    f" AND \"timestamp\" < {_ms(FULL_SPAN[1])} AND \"date\" BETWEEN '2026-02-02-00' AND '2026-02-16-23'),"
+    f'WITH s AS (SELECT {_HOUR_SQL.format(c="min(" + chr(34) + "timestamp" + chr(34) + ")")} AS first,'
+    f' {_HOUR_SQL.format(c="max(" + chr(34) + "timestamp" + chr(34) + ")")} AS last FROM posts),'
+    f' d AS (SELECT x.* FROM {_DOCS_SQL} x, s WHERE "date" BETWEEN first AND last),'
     ' t AS (SELECT DISTINCT "date", tokens, unnest(tokens) AS term FROM d),'
     ' n AS (SELECT "date", count(*) AS n_doc_terms FROM t GROUP BY "date")'
     ' SELECT "date", count(*) AS n_docs, coalesce(max(n.n_doc_terms), 0)::BIGINT AS n_doc_terms,'
     " coalesce(max(n.n_doc_terms), 0)::BIGINT AS n_postings, 'ok' AS status"
     ' FROM d LEFT JOIN n USING ("date") GROUP BY "date"'
 )
+EVENT_LOG_SEARCH_SQL = (
+    "SELECT *, strftime(ts, '%Y-%m-%d-%H') AS \"date\" FROM events WHERE ts IS NOT NULL"
+    f" AND strftime(ts, '%Y-%m-%d-%H') BETWEEN '{EVENT_HOURS[0]}' AND '{EVENT_HOURS[1]}'"
+    + "".join(f" AND list_contains({_TOKENS_SQL.replace('(text,', f'({field},')}, '{t}')" for field, t in EVENT_CLAUSES.items())
+)
+_ERASED_SQL = "coalesce(lower(trim(author)) IN (" + ", ".join(f"'{a.strip().lower()}'" for a in ERASED_AUTHORS) + "), false)"
+INDEX_ERASE_AUTHOR_SQL = (
+    f'SELECT "date", count(*) FILTER (WHERE {_ERASED_SQL}) AS n_removed, count(*) FILTER (WHERE NOT {_ERASED_SQL}) AS n_left'
+    f' FROM {_DOCS_SQL} d GROUP BY "date" HAVING n_removed > 0'
+)
+INDEX_FILL_GAPS_SQL = (
+    f'WITH l AS (SELECT text, "timestamp", {_HOUR_SQL.format(c=chr(34) + "timestamp" + chr(34))} AS own_hour'
+    f' FROM {_RESTORED_SQL} r WHERE "timestamp" IS NOT NULL)'
+    f' SELECT DISTINCT post_id, "date", "timestamp", text FROM {_DOCS_SQL} d WHERE "date" IN (SELECT own_hour FROM l)'
+    ' AND NOT EXISTS (SELECT 1 FROM l WHERE l."timestamp" = d."timestamp" AND l.text IS NOT DISTINCT FROM d.text)'
+)
+REINDEX_PLAN_SQL = (
+    "WITH ok AS (SELECT *, unnest(generate_series(calc_start, calc_end - 3600000, 3600000)) AS hms FROM index_windows"
+    " WHERE calc_start % 3600000 = 0 AND calc_end % 3600000 = 0 AND calc_start < calc_end),"
+    f" last AS (SELECT {_HOUR_SQL.format(c='hms')} AS hour, window_id, launched_ts FROM ok"
+    " QUALIFY row_number() OVER (PARTITION BY hms ORDER BY launched_ts DESC, window_id DESC) = 1)"
+    ' SELECT "date", window_id, count(*) FILTER (WHERE coalesce(ingest_ts <= launched_ts, false)) AS n_indexed,'
+    " count(*) FILTER (WHERE NOT coalesce(ingest_ts <= launched_ts, false)) AS n_missed"
+    f' FROM posts LEFT JOIN last ON hour = "date" WHERE "date" = {_HOUR_SQL.format(c=chr(34) + "timestamp" + chr(34))} GROUP BY ALL'
+)
+SEARCH_THREADS_SQL = (
+    f'WITH RECURSIVE d AS (SELECT DISTINCT post_id, reply_to, author, text, "timestamp", "date", {_has(RARE_TERMS[0])} AS is_hit FROM {_DOCS_SQL} x),'
+    " e AS (SELECT a.post_id AS a, a.reply_to AS b FROM d a JOIN d b ON a.reply_to = b.post_id),"
+    " n AS (SELECT a, b FROM e UNION SELECT b, a FROM e),"
+    " r AS (SELECT post_id AS start, post_id AS id FROM d WHERE is_hit UNION SELECT r.start, n.b FROM r JOIN n ON r.id = n.a),"
+    " t AS (SELECT start, min(id) AS thread_id FROM r GROUP BY start),"
+    " m AS (SELECT DISTINCT thread_id, id FROM r JOIN t USING (start))"
+    ' SELECT thread_id, post_id, reply_to, author, text, "timestamp", "date", is_hit FROM d JOIN m ON id = post_id'
+)

@@ -228,7 +228,7 @@ def test_launch_log_in_one_pass_equals_in_order(spark, scratch):
 def test_roles_saved_with_index(spark, scratch):
     df = records(spark, [(1, "abc", H1)]).drop("date")
     ix.write_index(df, scratch)
-    assert ix.index_roles(spark, scratch) == {"text_field": "text"}
+    assert ix.text_fields_of(spark, scratch) == ["text"]
     assert "tokens" in ix.load_schema(spark, scratch).fieldNames()
 
 
