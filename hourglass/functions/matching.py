@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -327,9 +328,12 @@ def span_near(
     ``(max p - min p + 1) - k <= gap``; in order when ``in_order``; and, when
     ``exclude`` is given, no position from min p to max p holding it.
 
-    For a fixed order of slots and a fixed first position, taking each next
-    position as early as possible gives the smallest span, so checking that
-    greedy span alone is exact.  Unordered spans try every order of the slots.
+    In order, taking each next position as early as possible after a fixed first one
+    gives the smallest span, so checking that span alone is exact.  Without an order, the
+    tokens from each possible first position on are looked at as a window, cut before
+    an excluded term: it holds a position for every slot exactly when any slots together
+    find as many tokens as they are (Hall's theorem).  Slots that share no term with others
+    only need enough of their own, so usually there is one count for each slot.
     """
     sets = [list(dict.fromkeys(s)) for s in slots]
     if not sets or any(not s for s in sets):
@@ -342,28 +346,37 @@ def span_near(
     for s in sets[1:]:
         guard = guard & F.arrays_overlap(toks, _lit_array(s))
     tok = _sql_toks(field)
+    if not in_order:
+        cut = "w"
+        if exclude is not None:
+            x = f"array_position(w, {sql_str(exclude)})"
+            cut = f"CASE WHEN {x} > 0 THEN slice(w, 1, CAST({x} AS INT) - 1) ELSE w END"
+        enough = " AND ".join(f"size(filter(v, t -> {_sql_in('t', union)})) >= {n}" for union, n in _needed(sets))
+        starts = _sql_positions(tok, "x", [t for s in sets for t in s])
+        windows = f"transform(transform({starts}, m -> slice({tok}, m + 1, {k + gap})), w -> {cut})"
+        return _never_null(guard & F.coalesce(F.expr(f"exists({windows}, v -> {enough})"), F.lit(False)))
     P = [_sql_positions(tok, f"x{n}", s) for n, s in enumerate(sets)]
-    Px = _sql_positions(tok, "xx", [exclude]) if exclude is not None else None
-    orders = [tuple(range(k))] if in_order else list(itertools.permutations(range(k)))
-    seen = set()
-    checks = []
-    for order in orders:
-        key = tuple(tuple(sets[i]) for i in order)
-        if key in seen:
-            continue
-        seen.add(key)
-        if k == 1:
-            end = "m"
-        else:
-            rest = "array(" + ", ".join(P[i] for i in order[1:]) + ")"
-            end = f"aggregate({rest}, m, (prev, pj) -> array_min(filter(pj, p -> p > prev)))"
-        cond = f"e IS NOT NULL AND (e - m + 1 - {k}) <= {gap}"
-        if Px is not None:
-            cond += f" AND NOT exists({Px}, q -> q >= m AND q <= e)"
-        # ``e`` is bound through a one-element array so the greedy end is computed once.
-        checks.append(f"exists({P[order[0]]}, m -> exists(array({end}), e -> {cond}))")
-    sql = " OR ".join(f"coalesce({c}, false)" for c in checks)
-    return _never_null(guard & F.expr(sql))
+    end = "m"
+    if k > 1:
+        end = f"aggregate(array({', '.join(P[1:])}), m, (prev, pj) -> array_min(filter(pj, p -> p > prev)))"
+    cond = f"e IS NOT NULL AND (e - m + 1 - {k}) <= {gap}"
+    if exclude is not None:
+        cond += f" AND NOT exists({_sql_positions(tok, 'xx', [exclude])}, q -> q >= m AND q <= e)"
+    # ``e`` is bound through a one-element array so the greedy end is computed once.
+    return _never_null(guard & F.coalesce(F.expr(f"exists({P[0]}, m -> exists(array({end}), e -> {cond}))"), F.lit(False)))
+
+
+def _needed(sets: Sequence[Sequence[str]]) -> Iterator[tuple[list[str], int]]:
+    """For every group of slots that overlap: the terms of any of them together, and how many tokens they need."""
+    slots = Counter(frozenset(s) for s in sets)
+    groups: list[list[frozenset]] = []
+    for own in slots:
+        near = [g for g in groups if any(own & s for s in g)]
+        groups = [g for g in groups if g not in near] + [[own, *itertools.chain(*near)]]
+    for group in groups:
+        for n in range(1, len(group) + 1):
+            for some in itertools.combinations(group, n):
+                yield sorted(frozenset().union(*some)), sum(slots[s] for s in some)
 
 
 def span_first(

@@ -114,7 +114,8 @@ def test_phrase_slop_brute_force(random_docs, terms, slop):
 @pytest.mark.parametrize(
     "slots,gap,in_order,exclude",
     [([["a"], ["b"]], 1, True, None), ([["a"], ["b", "c"]], 2, False, None), ([["a"], ["b"]], 3, False, "d"),
-     ([["a"], ["a"], ["b"]], 2, False, None)],
+     ([["a"], ["a"], ["b"]], 2, False, None), ([["a", "b"], ["b", "c"], ["b"]], 1, False, "d"), ([["a", "b"], ["a"], ["a", "c"], ["c"]], 0, False, None),
+     ([["a"]], 0, False, "a"), ([["b"], ["c"]], 9, False, "b"), ([["a"], ["b"], ["c"], ["d"], ["a"], ["b"]], 2, False, None)],
 )
 def test_span_near_brute_force(random_docs, slots, gap, in_order, exclude):
     texts, d = random_docs
