@@ -18,8 +18,9 @@ first, and appends add the postings of token lists that are new to their hours b
 the documents: a write that fails in between hides no record.  Replaced hours get new
 postings.
 
-Writes rebalance rows on ``date``: each task writes only the hours it holds,
-and adaptive execution can split a busy hour over several tasks.  An index
+Writes rebalance records on ``date`` before they are analyzed: each task writes only the
+hours it holds, adaptive execution can split a busy hour over several tasks, and no
+tokens are shuffled.  An index
 owned by a stream has one more folder level, ``date=<hour>/batch=<id>/``
 (see :mod:`hourglass.streaming.indexer`); readers see the same columns.
 """
@@ -263,8 +264,13 @@ def complete_postings(docs: DataFrame, postings: DataFrame) -> DataFrame:
 # ---- writes -----------------------------------------------------------------------------------
 
 
+def dealt_by_hour(df: DataFrame) -> DataFrame:
+    """The rows of an hour in one task, or in a few if they are many."""
+    return df.hint("rebalance", "date")
+
+
 def _docs_writer(docs: DataFrame, max_docs: int | None):
-    w = docs.hint("rebalance", "date").write.partitionBy("date")
+    w = docs.write.partitionBy("date")
     if max_docs:
         w = w.option("maxRecordsPerFile", int(max_docs))
     return w
@@ -291,7 +297,8 @@ def write_index(
         from hourglass.sources.feed import with_hour
 
         records = with_hour(records)
-    docs = analyze(checked_hours(records), text_fields)
+    records = checked_hours(records)
+    docs = analyze(dealt_by_hour(records), text_fields)
     if path_exists(spark, f"{root}/{SCHEMA_DIR}"):
         saved = load_schema(spark, root)
         if [(f.name, f.dataType.simpleString()) for f in saved] != [(f.name, f.dataType.simpleString()) for f in docs.schema]:
@@ -300,7 +307,7 @@ def write_index(
         _save_schema(spark, root, docs.schema, text_fields)
     is_new = not path_exists(spark, f"{root}/{DOCS}")
     if not is_new:
-        add_postings(docs, root, new_hours=postings)
+        add_postings(analyze(records, text_fields), root, new_hours=postings)
     _docs_writer(docs, max_docs).mode("append").parquet(f"{root}/{DOCS}")
     if is_new and postings:
         _write_postings(build_postings(read_docs(spark, root), text_fields), root)
@@ -329,14 +336,18 @@ def replace_hours(
             F.raise_error(F.lit("row outside the hours being replaced"))
         ),
     )
-    docs = analyze(checked_hours(guarded), text_fields)
+    guarded = checked_hours(guarded)
+    docs = analyze(dealt_by_hour(guarded), text_fields)
     if not path_exists(docs.sparkSession, f"{root}/{SCHEMA_DIR}"):
         _save_schema(docs.sparkSession, root, docs.schema, text_fields)
-    replace_docs(docs, root, hours, max_docs=max_docs)
+    replace_docs(docs, root, hours, written=_dates(guarded), max_docs=max_docs)
 
 
-def replace_docs(docs: DataFrame, root: str, hours: list[str], *, max_docs: int | None = None) -> None:
-    """:func:`replace_hours` for analyzed documents; ``docs`` may not be read from the same index."""
+def replace_docs(docs: DataFrame, root: str, hours: list[str], *, written: list[str], max_docs: int | None = None) -> None:
+    """:func:`replace_hours` for analyzed documents, which may not be read from the same index.
+
+    ``written`` lists those of ``hours`` that ``docs`` has rows for.
+    """
     spark = docs.sparkSession
     (
         _docs_writer(docs, max_docs)
@@ -346,7 +357,6 @@ def replace_docs(docs: DataFrame, root: str, hours: list[str], *, max_docs: int
     )
     # An empty result writes no folder, so what the hours held before would stay: it is
     # cleared by an empty file, as are the postings of hours that have no terms any more.
-    written = _dates(docs)  # reads the hours alone
     has_terms = reduce(lambda a, b: a | b, [F.size(tokens_column(f)) > 0 for f in text_fields_of(spark, root)])
     termed = _dates(read_docs(spark, root).where(F.col("date").isin(*written) & has_terms))
     for sub, schema, filled in ((DOCS, docs.schema, written), (POSTINGS, POSTINGS_SCHEMA, termed)):
@@ -578,7 +588,7 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 def import_docs(docs: DataFrame, root: str) -> None:
     """Take over another index's documents as they are, filed by their ``date``, to lay out their files anew."""
     _save_schema(docs.sparkSession, root, docs.schema, [])
-    _docs_writer(docs, None).mode("append").parquet(f"{root}/{DOCS}")
+    _docs_writer(dealt_by_hour(docs), None).mode("append").parquet(f"{root}/{DOCS}")
 
 
 def compact_index(
