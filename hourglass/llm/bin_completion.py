@@ -3,7 +3,8 @@
 A packing only depends on how many pieces there are of each length, and there are
 no more lengths than tokens in a sequence.  So the search runs over that small
 histogram whatever the number of documents: it completes a sequence around the
-largest piece left, and uses the same filling as often as the lengths allow.
+largest piece left, and uses the same filling as often as the lengths allow.  The
+best-fit-decreasing packing is the first solution, which others have to beat.
 The pieces are then numbered within their length, which tells each its place.
 """
 
@@ -11,8 +12,10 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +42,7 @@ def _fillings(room: int, lengths: list[int], left: list[int]) -> list[tuple[int,
     a single larger piece (or one of equal size for two) that still fits.
     """
     found: list[tuple[int, tuple[int, ...]]] = []
-    looked = 0
+    looked = 0  # pieces of equal length are taken in one step, so the search is never deep
 
     def largest(most: int) -> int:
         k = bisect_right(lengths, most) - 1
@@ -48,17 +51,16 @@ def _fillings(room: int, lengths: list[int], left: list[int]) -> list[tuple[int,
         return k
 
     def dominated(filling: tuple[int, ...], waste: int) -> bool:
-        ones = sorted(set(filling))
+        ones = Counter(filling)
         for one in ones:
             k = largest(one + waste)
             if k >= 0 and lengths[k] > one:
                 return True
-        if len(filling) > 1 and len(ones) <= 16:
-            for i, one in enumerate(filling):
-                for other in filling[i + 1 :]:
-                    k = largest(one + other + waste)
-                    if k >= 0 and lengths[k] >= one + other:
-                        return True
+        for one, other in combinations_with_replacement(ones, 2):
+            if one != other or ones[one] > 1:
+                k = largest(one + other + waste)
+                if k >= 0 and lengths[k] >= one + other:
+                    return True
         return False
 
     def search(room: int, most: int, chosen: tuple[int, ...]) -> bool:
@@ -71,11 +73,13 @@ def _fillings(room: int, lengths: list[int], left: list[int]) -> list[tuple[int,
                 found.append((room, chosen))
             return room == 0 or looked >= FILLINGS
         while k >= 0 and tried < 8:  # the next smaller pieces leave more and more waste
-            left[k] -= 1
-            done = search(room - lengths[k], lengths[k], (*chosen, lengths[k]))
-            left[k] += 1
-            if done:
-                return True
+            most = min(left[k], room // lengths[k])
+            for n in range(most, max(0, most - 3), -1):
+                left[k] -= n
+                done = search(room - n * lengths[k], lengths[k] - 1, (*chosen, *[lengths[k]] * n))
+                left[k] += n
+                if done:
+                    return True
             k, tried = largest(lengths[k] - 1), tried + 1
         return False
 
@@ -83,20 +87,43 @@ def _fillings(room: int, lengths: list[int], left: list[int]) -> list[tuple[int,
     return [f for _, f in sorted(found, key=lambda x: x[0])[:_KEPT]] or [()]
 
 
+def best_fit(histogram: dict[int, int], size: int) -> list[tuple[tuple[int, ...], int]]:
+    """The best-fit-decreasing packing of ``{length: number of pieces}``, as :func:`complete_bins` returns it.
+
+    A piece goes where it leaves the least room, and so do the equal ones after it: they
+    fill one sequence after the other of those with the same room.
+    """
+    rooms: dict[int, list[tuple[tuple[int, ...], int]]] = {}
+    for length in sorted((k for k, n in histogram.items() if n), reverse=True):
+        n = histogram[length]
+        while n:
+            room = min((r for r in rooms if r >= length), default=size)
+            filling, times = rooms[room].pop() if room in rooms else ((), n)
+            if room in rooms and not rooms[room]:
+                del rooms[room]
+            each = min(n, room // length)
+            used = min(times, n // each)
+            rooms.setdefault(room - each * length, []).append(((*filling, *[length] * each), used))
+            if filling and times > used:
+                rooms.setdefault(room, []).append((filling, times - used))
+            n -= each * used
+    return [own for some in rooms.values() for own in some]
+
+
 def complete_bins(histogram: dict[int, int], size: int) -> list[tuple[tuple[int, ...], int]]:
     """Pack ``{length: number of pieces}`` into as few sequences of ``size`` as the search finds.
 
-    Returns ``(lengths in one sequence, number of such sequences)``.  The first descent
-    takes the fullest completion each time and is the first solution kept.  Others are
-    cut off when their waste shows that they can't need fewer sequences, and the
-    search ends once no packing could.
+    Returns ``(lengths in one sequence, number of such sequences)``.  The first solution is
+    :func:`best_fit`'s, so the result never needs more.  The search takes the fullest completion
+    first.  Branches are cut off when their waste shows that they can't need fewer sequences,
+    and the search ends once no packing could, or after ``COMPLETIONS`` sequences.
     """
     lengths = sorted(k for k, n in histogram.items() if n)
     left = [histogram[k] for k in lengths]
     total = sum(k * n for k, n in zip(lengths, left, strict=True))
     fewest = -(-total // size)
-    best: list[tuple[tuple[int, ...], int]] = []
-    best_n = sum(left) + 1
+    best = best_fit(histogram, size)
+    best_n = sum(times for _, times in best)
     steps = 0
     # Every level: the fillings still to try, and what was taken.
     stack: list[tuple[list[tuple[int, ...]], int]] = []
@@ -111,7 +138,7 @@ def complete_bins(histogram: dict[int, int], size: int) -> list[tuple[tuple[int,
         top = next((k for k in range(len(lengths) - 1, -1, -1) if left[k]), -1)
         if top < 0 and used < best_n:
             best, best_n = taken.copy(), used
-        if best_n <= fewest or steps > COMPLETIONS and best:
+        if best_n <= fewest or steps > COMPLETIONS:
             return best
         if top >= 0 and waste <= (best_n - 1) * size - total:
             head = lengths[top]

@@ -4,8 +4,8 @@ A page is a row of tokens.  Words that look like running text score positive;
 tags, and words in the places where menus, notices and adverts stand, score
 negative.  One linear scan finds the contiguous stretch with the largest sum, and
 that stretch is the article.  The scores are log-odds learned from labelled
-pages.  Blocks inside the stretch that score negative themselves, such as an
-advert between two paragraphs, are left out.
+pages.  Blocks in places that are clearly no article, such as an advert between two
+paragraphs, are taken out before the scan, so they don't part what stands on both sides.
 """
 
 from __future__ import annotations
@@ -20,10 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S)
+#: A quote only opens a value right after an equals sign.
+_ATTRIBUTES = r"""(?:=\s*(?:"[^"]*(?:"|$)|'[^']*(?:'|$)|[^\s>"'][^\s>]*)?|[^>=])*"""
+_MARKUP = re.compile(rf"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})(?:>|$)", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Their content is never text of a page.
 _OPAQUE = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "textarea", "title", "select"}
+_END_OF = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*(?:>|$)", re.I) for name in _OPAQUE}
+#: First words of class names that tell what a page has, not what an element is, as in ``has-sidebar``.
+_STATES = {"has", "with", "no", "is", "show", "hide"}
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that stand in a line of text and don't end a block.
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -133,10 +138,15 @@ class _Block:
 
 
 def _features(name: str, attributes: str) -> list[str]:
-    """The element's name and the words of its class, id and role."""
+    """The element's name and the words of its class, id and role; those of a whole page say nothing of its parts."""
     own = [name] if name not in _INLINE else ["a"] if name == "a" else []
+    if name in ("html", "body"):
+        return own
     for found in _NAMES.finditer(attributes):
-        own += ["." + w for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", found[1] or found[2] or found[3] or "").lower())]
+        for part in (found[1] or found[2] or found[3] or "").split():
+            words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", part).lower())
+            if words and words[0] not in _STATES:
+                own += ["." + w for w in words]
     return own
 
 
@@ -144,7 +154,7 @@ def blocks(html: str) -> list[_Block]:
     """The blocks of text of a page, in order, with the tags before each and what surrounds it."""
     found, stack = [], []  # stack: (name, its features)
     now = _Block()
-    at, opaque = 0, None
+    at = 0
 
     def close() -> None:
         nonlocal now
@@ -155,21 +165,18 @@ def blocks(html: str) -> list[_Block]:
             now.parts.clear()
 
     def text(piece: str) -> None:
-        if piece and not opaque:
+        if piece:
             if n := len(piece.split()):
                 if not now.words or "a" not in {name for name, _ in stack}:
                     now.around = frozenset(f for _, own in stack for f in own)
                 now.words += n
             now.parts.append(piece)
 
-    for tag in _MARKUP.finditer(html):
+    while tag := _MARKUP.search(html, at):
         text(html[at : tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
-        if not name or opaque and not (tag[1] and name == opaque):
-            continue
-        if opaque:
-            opaque = None
+        if not name:
             continue
         if name == "br":
             now.parts.append(" ")
@@ -182,7 +189,9 @@ def blocks(html: str) -> list[_Block]:
                     pass
             continue
         if name in _OPAQUE:
-            opaque = None if tag[3].endswith("/") else name
+            if not tag[3].endswith("/"):  # nothing inside is markup but its own end tag
+                end = _END_OF[name].search(html, at)
+                at = end.end() if end else len(html)
             continue
         closed = _CLOSED_BY.get(name, {"p"} if name in _CLOSES_P else set())
         if closed and any(own in closed for own, _ in stack):
@@ -210,18 +219,8 @@ def train(labelled: str = LABELLED_BLOCKS) -> dict[str, float]:
     }
 
 
-def main_text(html: str | None, weights: dict[str, float]) -> str:
-    """The text of the best stretch of ``html``, a line for each block; empty if there is none.
-
-    A block scores its words times the log-odds of what surrounds it, less a little for every tag.
-    """
-    found = blocks(html or "")
-    scores = []
-    for block in found:
-        weak = _WEAK if block.around & _MAIN else set()
-        known = [weights[f] for f in block.around - weak if f in weights]
-        odds = min(known, default=0.5) if min(known, default=0) < -1 else max(known, default=0.5)
-        scores.append(block.words * max(-3.0, min(3.0, odds)) - 0.2 * block.tags)
+def best_stretch(scores: list[float]) -> tuple[int, int]:
+    """Where the contiguous stretch with the largest sum starts and ends; nothing if no sum is positive."""
     best = (0.0, 0, 0)
     total, start = 0.0, 0
     for k, score in enumerate(scores):
@@ -230,8 +229,25 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
         total += score
         if total > best[0]:
             best = (total, start, k + 1)
-    _, a, b = best
-    texts = [block.text for block, score in zip(found[a:b], scores[a:b], strict=True) if score > -0.2 * block.tags]
+    return best[1:]
+
+
+def main_text(html: str | None, weights: dict[str, float]) -> str:
+    """The text of the best stretch of ``html``, a line for each block; empty if there is none.
+
+    A block scores its words times the log-odds of what surrounds it, less a little for every tag.
+    The time grows with the length of the page alone, however long it is.
+    """
+    kept, scores = [], []
+    for block in blocks(html or ""):
+        weak = _WEAK if block.around & _MAIN else set()
+        known = [weights[f] for f in block.around - weak if f in weights]
+        if min(known, default=0) >= -1:
+            kept.append(block)
+            least = [0.5] if "p" in block.around or not known else []  # a paragraph is running text wherever it may stand
+            scores.append(block.words * min(3.0, max(known + least)) - 0.2 * block.tags)
+    a, b = best_stretch(scores)
+    texts = [block.text for block, score in zip(kept[a:b], scores[a:b], strict=True) if score > -0.2 * block.tags]
     return "\n".join(t for t in texts if t)
 
 
