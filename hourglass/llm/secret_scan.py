@@ -29,7 +29,7 @@ LEARNED = "random"
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
 #: Mean log-likelihood ratio for each character from which a token counts as random.
 THRESHOLD = 0.5
-#: Texts in the training sample, and characters of each.
+#: Different texts in the training sample, about, and characters of each.
 SAMPLE_TEXTS = 2_000
 SAMPLE_CHARS = 4_000
 
@@ -67,9 +67,10 @@ def train(secrets: list[str], words: list[str], seed: int = 3) -> np.ndarray:
 
 
 def fit(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Train on a bounded sample of texts, picked by a hash of their content."""
+    """Train on a bounded sample of texts, picked by a hash of their content; copies count once."""
     rows = docs.where(docs[text_col].isNotNull()).select(F.substring(docs[text_col], 1, SAMPLE_CHARS).alias("text"))
-    texts = [r["text"] for r in rows.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS).collect()]
+    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(max(1, rows.count()))) < SAMPLE_TEXTS)
+    texts = sorted(r["text"] for r in picked.distinct().collect())
     secrets = [m[rule[1]] for t in texts for rule in RULES.values() for m in rule[0].finditer(t) if len(m[rule[1]]) >= rule[2]]
     secrets = [re.sub(r"[^A-Za-z0-9+/_=-]", "", s) for s in secrets]
     return train([s for s in secrets if len(s) > 2], [w for t in texts for w in re.findall(r"[A-Za-z]+", t)])
@@ -84,9 +85,11 @@ def find(text: str, ratios: np.ndarray) -> list[tuple[int, int, str]]:
     found = []
     for place, (kind, (pattern, group, least)) in enumerate(RULES.items()):
         found += [(m.start(), place, m.end(), kind) for m in pattern.finditer(text) if len(m[group]) >= least]
-    ruled = sorted(found)
+    ruled, at, reach = sorted(found), 0, 0
     for m in _TOKEN.finditer(text):
-        if any(m.start() < end and start < m.end() for start, _, end, _ in ruled):
+        while at < len(ruled) and ruled[at][0] < m.end():
+            reach, at = max(reach, ruled[at][2]), at + 1
+        if reach > m.start():
             continue
         code = _CODE[np.frombuffer(m[0].encode(), dtype=np.uint8)]
         if ratios[code[:-2], code[1:-1], code[2:]].mean() > THRESHOLD:

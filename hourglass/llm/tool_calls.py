@@ -9,7 +9,7 @@ whose JSON form is canonical: keys in order, no white space.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm.graph import stored
@@ -17,6 +17,11 @@ from hourglass.llm.graph import stored
 _KEY = ["conv_id", "call_id"]
 
 
+def _arguments() -> Column:
+    """The arguments as a variant; those that are no valid JSON as a string, so their text stays."""
+    return F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant"), F.try_parse_json(F.lit("null")))
+
+
 def _steps(calls: DataFrame) -> DataFrame:
     """``conv_id, call_id, step``: how many calls come before each; null for calls that go in a circle."""
     ids = calls.select(*_KEY)
@@ -86,7 +91,7 @@ def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) ->
     * ``parameters``: ``name, parameter, type, required``; a tool without parameters has one row with null ones
 
     Returns ``conv_id, step, turn, call_id, name, problem, message``.  ``message`` is canonical
-    JSON of the call with its result.  ``problem`` is null for a sound call; it names unfit
+    JSON of the call with its result; arguments that are no valid JSON stay in it as a string.  ``problem`` is null for a sound call; it names unfit
     arguments, a missing result, or a circle of calls, which has no step and comes first.
     Of calls, or results, that repeat an id in a conversation, the first by turn counts.  Calls
     without a conversation or an id are dropped, as nothing can refer to them, and so are
@@ -99,7 +104,7 @@ def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) ->
     linked = calls.join(answers, _KEY, "left").join(_steps(calls), _KEY).join(_argument_problems(calls, parameters), _KEY)
     problem = F.when(F.col("step").isNull(), "circle of calls").otherwise(F.coalesce("problem", F.when(F.col("r").isNull(), "no result")))
     text = F.struct(
-        F.coalesce("parsed", F.try_parse_json(F.lit("null"))).alias("arguments"), F.col("call_id").alias("id"), "name", F.col("r.content").alias("result")
+        _arguments().alias("arguments"), F.col("call_id").alias("id"), "name", F.col("r.content").alias("result")
     )
     return linked.select(
         "conv_id", "step", "turn", "call_id", "name", problem.alias("problem"), F.to_json(text, {"ignoreNullFields": "false"}).alias("message")
@@ -117,7 +122,7 @@ def linked_messages(calls: DataFrame, results: DataFrame, parameters: DataFrame)
     more_calls = calls.select(given).exceptAll(first.select(given)).select(
         *given[:4],
         F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "call without an id").otherwise("repeated call").alias("problem"),
-        F.coalesce(F.try_parse_json("arguments"), F.try_parse_json(F.lit("null"))).alias("arguments"),
+        _arguments().alias("arguments"),
         F.lit(None).cast("string").alias("result"),
     )
     given = ["conv_id", "turn", "call_id", "content"]

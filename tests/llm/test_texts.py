@@ -119,7 +119,7 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
         (1, 2, "c", "missing argument"), (2, 0, "a", "unexpected argument z"),
     ]
     assert rows[3]["message"] == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
-    assert json.loads(rows[1]["message"])["arguments"] is None
+    assert json.loads(rows[1]["message"])["arguments"] == "no json"
     assert linked_calls(calls.limit(0), results, tools).collect() == []
 
 
