@@ -34,7 +34,7 @@ from hourglass.llm.word_tokens import _byte_letters
 #: Tokens of A that one place in the state vector merges.
 STRETCH = 256
 #: Characters of text aligned together: bounds a task's memory, not the texts.
-BATCH_CHARS = 3_000_000
+BATCH_CHARS = 1_500_000
 #: How byte-level vocabularies split texts before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
