@@ -9,7 +9,7 @@ surviving terms instead of testing every token of every record.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.operators.index import complete_postings
@@ -39,6 +39,23 @@ def term_dictionary(docs: DataFrame) -> DataFrame:
     )
 
 
+def term_bursts(docs: DataFrame, least: int = 5, ratio: int = 3) -> DataFrame:
+    """Terms that an hour's records use at least ``ratio`` times as often as all other hours together.
+
+    Returns ``date, term, n_records, n_hour, n_elsewhere, n_rest``: records with the term and all
+    records, in the hour and elsewhere.  A term counts from ``least`` records in its hour on.
+    Copies of a record count once.
+    """
+    per_hour = docs.select("post_id", "date").dropDuplicates(["post_id"]).groupBy("date").agg(F.count("*").alias("n_hour"))
+    everywhere = F.sum("n_hour").over(Window.partitionBy())  # one row for each hour
+    used = record_terms(docs).groupBy("term", "date").agg(F.count("*").alias("n_records"))
+    used = used.withColumn("n_elsewhere", F.sum("n_records").over(Window.partitionBy("term")) - F.col("n_records"))
+    found = used.where(F.col("n_records") >= least).join(per_hour.withColumn("n_rest", everywhere - F.col("n_hour")), "date")
+    return found.where(F.expr(f"n_records * n_rest >= {int(ratio)} * n_elsewhere * n_hour")).select(
+        "date", "term", "n_records", "n_hour", "n_elsewhere", "n_rest"
+    )
+
+
 def distinct_terms(docs: DataFrame, postings: DataFrame | None = None) -> DataFrame:
     """The distinct tokens of the index, one column ``term``.
 

@@ -156,6 +156,13 @@ def index_fill_gaps(spark, tables_dir):
     return upkeep.fill_gaps(posts(spark, tables_dir), root)
 
 
+def legacy_index_dedupe(spark, tables_dir):
+    """Migrate the older index, then keep each of its records once."""
+    root = new_work_dir(spark, "dedupe")
+    ix.write_index(legacy.migrate(shard_docs(spark, tables_dir))[0].drop("tokens"), root)
+    return upkeep.drop_copies(spark, root).select("date", "timestamp", "text", "post_id", "author")
+
+
 def reindex_plan(spark, tables_dir):
     """Hours whose last launch missed records that arrived after it."""
     return upkeep.rerun_plan(posts(spark, tables_dir), read_index_windows(spark, table(tables_dir, "index_windows")))
@@ -508,6 +515,10 @@ def term_dictionary(spark, tables_dir):
     return vocabulary.term_dictionary(indexed_docs(spark, tables_dir))
 
 
+def term_bursts(spark, tables_dir):
+    return vocabulary.term_bursts(indexed_docs(spark, tables_dir))
+
+
 def fuzzy_term_expansion(spark, tables_dir):
     docs = indexed_docs(spark, tables_dir)
     near = vocabulary.fuzzy_terms(vocabulary.distinct_terms(docs), "morrel", 2, 0)
@@ -578,9 +589,14 @@ def batch_search_requests(spark, tables_dir):
     return _request_hits(spark, tables_dir, reqs)
 
 
-def _request_hits(spark, tables_dir, reqs):
+def _request_hits(spark, tables_dir, reqs, columns=("post_id", "date")):
     docs, postings = indexed_docs(spark, tables_dir), _index_postings(spark, tables_dir)
-    return requests.in_batches(reqs, lambda part: requests.match(docs, requests.collect_accepted(part), postings=postings))
+    return requests.in_batches(reqs, lambda part: requests.match(docs, requests.collect_accepted(part), columns, postings=postings))
+
+
+def request_facets(spark, tables_dir):
+    """Authors, tags, languages, clients and hours of every request's hits."""
+    return requests.facets(_request_hits(spark, tables_dir, _requests(spark, tables_dir), (*requests.FACETS, "hashtags")))
 
 
 def request_hit_counts(spark, tables_dir):
@@ -950,3 +966,19 @@ SEARCH_THREADS_SQL = (
     " m AS (SELECT DISTINCT thread_id, id FROM r JOIN t USING (start))"
     ' SELECT thread_id, post_id, reply_to, author, text, "timestamp", "date", is_hit FROM d JOIN m ON id = post_id'
 )
+TERM_BURSTS_SQL = (
+    f'WITH r AS (SELECT DISTINCT post_id, "date", tokens FROM {_DOCS_SQL} x),'
+    ' h AS (SELECT "date", count(*) AS n_hour FROM r GROUP BY "date"),'
+    ' u AS (SELECT DISTINCT post_id, "date", unnest(tokens) AS term FROM r),'
+    ' t AS (SELECT "date", term, count(*) AS n_records FROM u GROUP BY ALL),'
+    " a AS (SELECT term, sum(n_records) AS n_all FROM t GROUP BY term)"
+    ' SELECT "date", term, n_records, n_hour, (n_all - n_records)::BIGINT AS n_elsewhere, ((SELECT count(*) FROM r) - n_hour) AS n_rest'
+    ' FROM t JOIN a USING (term) JOIN h USING ("date") WHERE n_records >= 5 AND n_records * n_rest >= 3 * n_elsewhere * n_hour'
+)
+LEGACY_INDEX_DEDUPE_SQL = (
+    'WITH g AS (SELECT "timestamp", text, post_id, max(author) AS author,'
+    ' max(max(post_id)) OVER (PARTITION BY "timestamp", text) AS named'
+    f' FROM {_RESTORED_SQL} r WHERE "timestamp" IS NOT NULL GROUP BY "timestamp", text, post_id)'
+    f' SELECT {_HOUR_SQL.format(c=chr(34) + "timestamp" + chr(34))} AS "date", "timestamp", text, post_id, author FROM g'
+    " WHERE post_id IS NOT NULL OR named IS NULL"
+)

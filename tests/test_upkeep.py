@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions import matching as M
 from hourglass.operators import index as ix
-from hourglass.operators import legacy, search, threads
+from hourglass.operators import legacy, search, threads, vocabulary
 from hourglass.plans import jobs, upkeep
 from hourglass.plans import requests as R
 from hourglass.sources.feed import POSTS_SCHEMA
@@ -220,3 +220,33 @@ def test_explained_requests_list_hours_and_terms(spark, scratch):
 def test_erasing_nobody_changes_nothing(spark, scratch, authors):
     ix.write_index(feed(spark, [{"post_id": 1, "text": "x"}]), scratch)
     assert upkeep.erase_authors(spark, scratch, authors).collect() == [] and ids(ix.read_docs(spark, scratch)) == [1]
+
+
+def test_copies_of_an_older_index_are_dropped_once(spark, scratch):
+    old = [
+        shard_doc(0, "x", H1, post_id=1), shard_doc(1, "x", H1), shard_doc(2, "x", H1, post_id=1, author="ann"), shard_doc(3, "x", H1, post_id=2),
+        shard_doc(4, None, H1), shard_doc(5, None, H1, author="bob"), shard_doc(6, "X", H1), shard_doc(7, "x", H1 + HOUR), shard_doc(8, "y", H1 + HOUR),
+    ]
+    ix.write_index(legacy.migrate(spark.createDataFrame(old, SHARD_DOCS_SCHEMA))[0].drop("tokens"), scratch)
+    untouched = set(glob.glob(f"{scratch}/*/date={HOURS[2]}/*.parquet"))
+    want = {("x", 1, "ann"), ("x", 2, None), (None, None, "bob"), ("X", None, None), ("x", None, None), ("y", None, None)}
+    for _ in range(2):
+        found = upkeep.drop_copies(spark, scratch).select("text", "post_id", "author").collect()
+        assert len(found) == 6 and set(map(tuple, found)) == want
+        assert untouched == set(glob.glob(f"{scratch}/*/date={HOURS[2]}/*.parquet"))
+    assert statuses(spark, scratch) == {"ok"}
+
+
+def test_facets_of_hits(spark):
+    rows = [{"post_id": 1, "author": "ann", "hashtags": ["a", "a", None, "b"], "lang": ""}, {"post_id": 2, "author": "Ann", "hashtags": []}, {"post_id": 2, "author": "Ann"}]
+    hits = feed(spark, rows).withColumn("request_id", F.lit(7).cast("long"))
+    want = {("author", "ann", 1), ("author", "Ann", 2), ("hashtags", "a", 1), ("hashtags", "b", 1), ("lang", "", 1), ("date", HOURS[1], 3)}
+    assert {tuple(r) for r in R.facets(hits).collect()} == {(7, *w) for w in want}
+
+
+def test_bursts_compare_an_hour_with_the_rest(spark):
+    rows = [{"post_id": i, "text": "storm storm rain" if i < 3 else "rain", "date": HOURS[1 + i // 4]} for i in range(12)]
+    docs = ix.analyze(feed(spark, [*rows, rows[0], {"post_id": 20, "text": None}, {"post_id": 21, "text": "storm", "date": HOURS[3]}]))
+    found = lambda **limits: {tuple(r) for r in vocabulary.term_bursts(docs, **limits).collect()}
+    assert found(least=3, ratio=4) == {(HOURS[1], "storm", 3, 5, 1, 9)}
+    assert found(least=3, ratio=6) == found(least=4, ratio=2) == set()
