@@ -205,12 +205,15 @@ def test_explained_requests_list_hours_and_terms(spark, scratch):
         request(5, "PREFIX", ["mor"]),
         request(6, "regexp", ["so.p"], None, HOURS[1]),
         request(7, "range", ["moral", "morf"], field="author"),
+        request(8, "numeric", ["few", "9"], field="likes"),
+        request(9, "fuzzy", ["morel"], max_edits=3),
     ]
     names = SEARCH_REQUESTS_SCHEMA.fieldNames()
     table = spark.createDataFrame([tuple(r.get(n) for n in names) for r in log], SEARCH_REQUESTS_SCHEMA)
     got = R.explain(docs, table, ix.read_postings(spark, scratch)).collect()
     hours = lambda i, *wanted: {(i, "hour", h, {HOURS[1]: 3, HOURS[2]: 4}[h]) for h in wanted}
-    want = {(1, "term", "morel", 3), (1, "term", "morrel", 1), (1, "term", "moral", 1), (2, "term", "morel", 3), (2, "term", "moral", 1), (5, "rejected", None, None), (6, "term", "soup", 2)}
+    want = {(1, "term", "morel", 3), (1, "term", "morrel", 1), (1, "term", "moral", 1), (2, "term", "morel", 3), (2, "term", "moral", 1), (6, "term", "soup", 2)}
+    want |= {(i, "rejected", None, None) for i in (5, 8, 9)}
     both = HOURS[1:3]
     want |= hours(1, *both) | hours(2, HOURS[2]) | hours(3, *both) | hours(6, HOURS[1]) | hours(7, *both)
     assert len(got) == len(want) and {tuple(r) for r in got} == want
