@@ -1,47 +1,6 @@
-"""Intermediate tables on shared storage, and connected components over them."""
+"""Intermediate tables on shared storage, and connected components over them, as the operators here use them."""
 
-from __future__ import annotations
+from hourglass.operators.threads import connected_components
+from hourglass.session import stored
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from hourglass.session import new_work_dir
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
-
-    Cuts the lineage like a checkpoint, but as compressed columns, so a later
-    step that needs two columns reads two, and a lost executor costs nothing.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, label`` for every node of ``edges(a, b)``: the smallest node it is connected to.
-
-    Alternates large-star and small-star steps: every node's larger neighbours,
-    then its smaller ones, are re-linked to its smallest neighbour, until
-    nothing changes.  A step is aggregates and joins, so no task ever holds
-    a component.  Self-links are ignored; an empty table gives an empty result.
-    """
-    now = stored(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
-        "links",
-    )
-    seen = None
-    while True:
-        state = now.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == seen or not state[0]:
-            return now.select(F.col("u").alias("node"), F.col("v").alias("label")).unionByName(
-                now.select(F.col("v").alias("node"), F.col("v").alias("label")).distinct()
-            )
-        seen = state
-        both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        low = large.groupBy("u").agg(F.min("v").alias("low"))
-        small = large.join(low, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        now = stored(small.unionByName(low.withColumnRenamed("low", "v")).distinct(), "links")
+__all__ = ["connected_components", "stored"]
