@@ -35,6 +35,18 @@ def tokens(text) -> Column:
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
+def tokens_as_written(text) -> Column:
+    """A text's tokens before lowercasing: ``words``, and ``spaced``, each with what follows it up to the next.
+
+    Letters stay letters in either case, so the words are those of :func:`tokens`, one for one.
+    """
+    t = _col(text)
+    words = F.regexp_extract_all(t, F.lit(_RUNS), 0)
+    between = F.split(t, _RUNS, -1)  # one more than there are words: the first stands before them
+    spaced = F.zip_with(words, F.slice(between, 2, F.size(words)), lambda word, after: F.concat(word, after))
+    return F.struct(words.alias("words"), spaced.alias("spaced"))
+
+
 def token_count(token_array) -> Column:
     """Number of tokens in a token array column (0 for empty)."""
     return F.coalesce(F.size(_col(token_array)), F.lit(0))

@@ -19,10 +19,10 @@ from hourglass.functions import matching as M
 from hourglass.functions.hours import HOUR_KEY_FORMAT, HOUR_MS, hour_key, instant_to_millis, millis_to_instant, parse_hour
 from hourglass.functions.text import TOKEN_PATTERN, tokens
 from hourglass.operators import index as ix
-from hourglass.operators import legacy, rank, search, threads, vocabulary
+from hourglass.operators import legacy, mentions, rank, search, threads, vocabulary
 from hourglass.plans import jobs, requests, upkeep
 from hourglass.session import new_work_dir
-from hourglass.sources.feed import read_posts, time_window, valid_rows
+from hourglass.sources.feed import read_posts, split_valid, time_window, valid_rows
 from hourglass.sources.legacy import read_shard_docs
 from hourglass.sources.logs import read_index_windows, read_search_requests
 
@@ -47,6 +47,7 @@ BACKFILL_FROM = "2026-02-04-00"
 PAGE = 10
 REGEXP = "(un|ver|gr)[a-zä]+(heit|ly)"
 RANGE_LO, RANGE_HI = "ve", "vf"
+PASSAGE_TERMS, PASSAGE_WIDTH = ["ombra", "lesk"], 3
 ERASED_AUTHORS = [" Dailyfeed_Relay ", "tovpelekk7500"]
 EVENT_TEXT_FIELDS = ["event_type", "props"]
 EVENT_CLAUSES = {"event_type": "click", "props": "9"}
@@ -156,6 +157,15 @@ def index_fill_gaps(spark, tables_dir):
     return upkeep.fill_gaps(posts(spark, tables_dir), root)
 
 
+def index_repair_hours(spark, tables_dir):
+    """Index the feed under the hours it was sent with, then refile all that belongs elsewhere."""
+    root = new_work_dir(spark, "repair")
+    valid, rejected = split_valid(posts(spark, tables_dir))
+    jobs._quarantine(rejected, root, "feed")
+    ix.write_index(valid, root)
+    return upkeep.repair_hours(spark, root, "feed")
+
+
 def legacy_index_dedupe(spark, tables_dir):
     """Migrate the older index, then keep each of its records once."""
     root = new_work_dir(spark, "dedupe")
@@ -301,6 +311,18 @@ def search_indexed(spark, tables_dir):
     return search.restore(hits)
 
 
+def search_passages(spark, tables_dir):
+    """Every place where a phrase occurs in FIRST_HOUR..LAST_HOUR, with the words around it."""
+    docs = indexed_docs(spark, tables_dir)
+    return mentions.passages(docs, PASSAGE_TERMS, width=PASSAGE_WIDTH, start=FIRST_HOUR, end=LAST_HOUR)
+
+
+def name_list_scan(spark, tables_dir):
+    """Which records mention which of all authors."""
+    docs = indexed_docs(spark, tables_dir)
+    return mentions.names_mentioned(docs, mentions.names_of(docs, "author"))
+
+
 def search_threads(spark, tables_dir):
     """Every reply thread in which a rare word occurs, whole."""
     found = threads.threads_with(indexed_docs(spark, tables_dir), M.term(RARE_TERMS[0]))
@@ -982,3 +1004,26 @@ LEGACY_INDEX_DEDUPE_SQL = (
     f' SELECT {_HOUR_SQL.format(c=chr(34) + "timestamp" + chr(34))} AS "date", "timestamp", text, post_id, author FROM g'
     " WHERE post_id IS NOT NULL OR named IS NULL"
 )
+INDEX_REPAIR_HOURS_SQL = (
+    'WITH p AS (SELECT "date" AS sent, coalesce(' + _VALID_SQL + ', false) AS valid,'
+    f' CASE WHEN "timestamp" BETWEEN -62135596800000 AND 253402300799999 THEN {_HOUR_SQL.format(c=chr(34) + "timestamp" + chr(34))} END AS own FROM posts),'
+    " c AS (SELECT sent AS hour, 1 AS o, 0 AS i, 0 AS r, 0 AS n FROM p WHERE valid AND own <> sent"
+    " UNION ALL SELECT coalesce(own, sent), 0, (valid AND coalesce(own <> sent, false))::INT, (NOT valid)::INT, 1 FROM p WHERE valid OR own IS NOT NULL)"
+    ' SELECT hour AS "date", sum(o)::BIGINT AS n_out, sum(i)::BIGINT AS n_in, sum(r)::BIGINT AS n_recovered, sum(n)::BIGINT AS n_docs'
+    " FROM c GROUP BY hour HAVING sum(o) + sum(i) + sum(r) > 0"
+)
+SEARCH_PASSAGES_SQL = (
+    f"WITH r AS (SELECT DISTINCT post_id, \"date\", tokens, regexp_extract_all(text, '{_PATTERN_SQL}') AS words,"
+    f" regexp_split_to_array(text, '{_PATTERN_SQL}') AS gaps FROM {_DOCS_SQL} x WHERE \"date\" BETWEEN '{FIRST_HOUR}' AND '{LAST_HOUR}'),"
+    " p AS (SELECT *, unnest(range(len(tokens))) AS p FROM r),"
+    f" h AS (SELECT *, greatest(0, p - {PASSAGE_WIDTH}) AS a, least(len(tokens), p + {len(PASSAGE_TERMS) + PASSAGE_WIDTH}) AS b FROM p"
+    f" WHERE tokens[p + 1 : p + {len(PASSAGE_TERMS)}] = {PASSAGE_TERMS!r})"
+    ' SELECT post_id, "date", p::INT AS position,'
+    " array_to_string(list_transform(range(a, b), lambda i: words[i + 1] || CASE WHEN i + 1 < b THEN gaps[i + 2] ELSE '' END), '') AS passage FROM h"
+)
+NAME_LIST_SCAN_SQL = (
+    f"WITH n AS (SELECT DISTINCT {_TOKENS_SQL.replace('(text,', '(author,')} AS name FROM {_DOCS_SQL} x),"
+    f" p AS (SELECT post_id, tokens, unnest(range(1, len(tokens) + 1)) AS p FROM {_RECORDS_SQL} r)"
+    " SELECT post_id, array_to_string(name, ' ') AS name, count(*) AS n_times FROM p JOIN n"
+    " ON tokens[p] = name[1] AND tokens[p : p + len(name) - 1] = name GROUP BY ALL"
+)

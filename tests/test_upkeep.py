@@ -12,7 +12,7 @@ from hourglass.operators import index as ix
 from hourglass.operators import legacy, search, threads, vocabulary
 from hourglass.plans import jobs, upkeep
 from hourglass.plans import requests as R
-from hourglass.sources.feed import POSTS_SCHEMA
+from hourglass.sources.feed import POSTS_SCHEMA, split_valid
 from hourglass.sources.legacy import SHARD_DOCS_SCHEMA
 from hourglass.sources.logs import INDEX_WINDOWS_SCHEMA, SEARCH_REQUESTS_SCHEMA
 
@@ -253,3 +253,29 @@ def test_bursts_compare_an_hour_with_the_rest(spark):
     found = lambda **limits: {tuple(r) for r in vocabulary.term_bursts(docs, **limits).collect()}
     assert found(least=3, ratio=4) == {(HOURS[1], "storm", 3, 5, 1, 9)}
     assert found(least=3, ratio=6) == found(least=4, ratio=2) == set()
+
+
+def test_repair_files_every_record_under_its_own_hour_once(spark, scratch):
+    rows = [
+        {"post_id": 1, "text": "stays"},
+        {"post_id": 2, "text": "moves", "date": HOURS[2]},
+        {"post_id": 2, "text": "moves", "date": HOURS[2]},
+        {"post_id": 3, "text": "moves to an hour without records", "timestamp": H1 + 3 * HOUR, "date": HOURS[1]},
+        {"post_id": 4, "text": "recovered", "date": "2021-3-12-1"},
+        {"post_id": 5, "text": None, "date": None, "timestamp": H1 + 6 * HOUR},
+        {"post_id": 6, "text": "no time", "timestamp": None},
+        {"post_id": 7, "text": "too far off to have an hour", "timestamp": 2**60, "date": HOURS[9]},
+        {"post_id": 8, "text": "right", "timestamp": H1 + 7 * HOUR, "date": HOURS[8]},
+    ]
+    valid, rejected = split_valid(feed(spark, rows))
+    jobs._quarantine(rejected, scratch, "feed")
+    ix.write_index(valid, scratch)
+    untouched = {h: set(glob.glob(f"{scratch}/*/date={HOURS[h]}/*.parquet")) for h in (8, 9)}
+    got = {tuple(r) for r in upkeep.repair_hours(spark, scratch, "feed").collect()}
+    assert got == {(HOURS[1], 1, 2, 1, 4), (HOURS[2], 2, 0, 0, 0), (HOURS[4], 0, 1, 0, 1), (HOURS[7], 0, 0, 1, 1)}
+    where = sorted((r["post_id"], r["date"]) for r in ix.read_docs(spark, scratch).collect())
+    assert where == [(i, HOURS[h]) for i, h in [(1, 1), (2, 1), (2, 1), (3, 4), (4, 1), (5, 7), (7, 9), (8, 8)]]
+    assert ids(jobs.read_quarantine(spark, scratch, "feed")) == [6]
+    assert untouched == {h: set(glob.glob(f"{scratch}/*/date={HOURS[h]}/*.parquet")) for h in (8, 9)}
+    assert statuses(spark, scratch) == {"ok"}
+    assert upkeep.repair_hours(spark, scratch, "feed").collect() == []
