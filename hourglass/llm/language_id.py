@@ -151,9 +151,14 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     """
     rows = docs.where(~held_out(docs[id_col]) & docs[lang_col].isNotNull() & docs[text_col].rlike(r"\p{L}"))
     rows = rows.select(docs[lang_col].alias("lang"), F.substring(docs[text_col], 1, SAMPLE_CHARS).alias("text"), F.xxhash64(docs[id_col]).alias("pick"))
+    sizes = rows.groupBy("lang").count().collect()  # one row for each language
+    if not sizes:
+        return None
+    size = F.create_map(*[F.lit(x) for r in sizes for x in r])[F.col("lang")]
+    few = rows.where(F.pmod("pick", size) < 2 * SAMPLE_TEXTS)  # about twice the sample, however many rows there are
     place = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text"))
-    sample = rows.withColumn("place", place).where(F.col("place") <= SAMPLE_TEXTS).orderBy("lang", "place").collect()
-    return train([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
+    sample = few.withColumn("place", place).where(F.col("place") <= SAMPLE_TEXTS).orderBy("lang", "place").collect()
+    return train([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
 def held_out(doc_id) -> F.Column:

@@ -129,10 +129,11 @@ def _merged(edges: DataFrame, threshold: float, most: int) -> DataFrame:
     return lists.where((F.col("place") <= LIST) | ((F.col("place") <= most) & (F.col("near") >= threshold)))
 
 
-def _audit(vectors: DataFrame, groups: DataFrame, threshold: float) -> float:
+def _audit(vectors: DataFrame, count: int, groups: DataFrame, threshold: float) -> float:
     """The share of links of sampled vectors, found by comparing them with all, that stay in a component."""
     grouped = vectors.join(groups.withColumnRenamed("node", "c"), "c", "left").select("c", "v", F.coalesce("label", "c").alias("label"))
-    sample = grouped.orderBy(F.xxhash64("c"), "c").limit(AUDITED).collect()
+    few = grouped.where(F.pmod(F.xxhash64("c"), F.lit(max(1, count))) < 2 * AUDITED)  # about twice the sample, at any size
+    sample = few.orderBy(F.xxhash64("c"), "c").limit(AUDITED).collect()
     asked = vectors.sparkSession.sparkContext.broadcast((np.array([r["c"] for r in sample]), np.array([r["label"] for r in sample]), _unit([r["v"] for r in sample])))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +200,8 @@ def vector_groups(table: DataFrame, threshold: float = 0.95, id_col: str = "vec_
 
 def _links(vectors: DataFrame, dims: int, threshold: float) -> DataFrame:
     """``c, group, links`` of every class: its component, and rows within the threshold, itself included."""
-    orders = max(ORDERS, vectors.count().bit_length())  # near vectors stand close together less often in a larger table
+    count = vectors.count()
+    orders = max(ORDERS, count.bit_length())  # near vectors stand close together less often in a larger table
     lists = stored(_merged(_search(vectors, dims, orders, 0), threshold, LIST), "neighbours")
     again = lists.select("a", "b", "near").limit(0)
     for k in range(1, MOST_ROUNDS + 1):
@@ -212,7 +214,7 @@ def _links(vectors: DataFrame, dims: int, threshold: float) -> DataFrame:
         lists = stored(_merged(known, threshold, most), "neighbours")
         groups = stored(connected_components(lists.where(F.col("near") >= threshold)), "vector-groups")
         again = stored(_search(vectors, dims, orders, k).where((F.col("a") != F.col("b")) & (F.col("near") >= threshold)), "links-again")
-        if _joined(again, groups) and _audit(vectors, groups, threshold) == 1.0:
+        if _joined(again, groups) and _audit(vectors, count, groups, threshold) == 1.0:
             break
     else:
         raise RuntimeError(f"links between vectors are still missing after {MOST_ROUNDS} rounds")

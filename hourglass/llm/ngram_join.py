@@ -122,6 +122,19 @@ def _documents_and_counts(rule: Similarity, batches: Iterator[pa.RecordBatch]) -
 _COUNT_FIELDS = ["doc_id", "class", "n", "gram"]
 
 
+def _most_common(counts: DataFrame) -> np.ndarray:
+    """The n-grams that most documents hold, at most ``COMMON_NGRAMS``, down to a number of documents that allows it."""
+    counts = counts.withColumn("level", F.floor(F.log2("docs") * 16))
+    room, lowest = COMMON_NGRAMS, None
+    for level, n in sorted(counts.groupBy("level").count().collect(), reverse=True):  # a few hundred levels at most
+        room -= n
+        if room < 0:
+            break
+        lowest = level
+    found = counts.where(F.col("level") >= F.lit(lowest).cast("long"))
+    return found.select("gram").toPandas()["gram"].to_numpy(np.int32)
+
+
 def _columns(rule: Similarity, common: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The entries of the incidence matrix that are multiplied: each class's first n-grams."""
     seen: set[int] = set()
@@ -201,7 +214,7 @@ def ngram_components(docs: DataFrame, rule: Similarity = Similarity(), id_col: s
     scanned = stored(docs.mapInArrow(lambda it: _documents_and_counts(rule, it), "doc_id long, class long, n int, gram int"), "ngram-sizes")
     rows = scanned.where("gram IS NULL").select("doc_id", "class", "n")
     counts = scanned.where("gram IS NOT NULL").groupBy("gram").agg(F.sum("n").alias("docs")).where(F.col("docs") > COMMON_FROM)
-    common = counts.orderBy(F.desc("docs"), "gram").limit(COMMON_NGRAMS).select("gram").toPandas()["gram"].to_numpy(np.int32)
+    common = _most_common(stored(counts, "ngram-counts"))
     shared = spark.sparkContext.broadcast(np.sort(common.view(np.uint32)))
 
     entries = docs.select("text").mapInArrow(lambda it: _columns(rule, shared.value, it), "gram long, class long, n int, place int")

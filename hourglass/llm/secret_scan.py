@@ -1,17 +1,19 @@
 """Secrets in texts: rules for known forms, and Markov models for strings that look random.
 
 Two models give the probability of a string's characters, each given the two
-before it: one of random strings, one of ordinary identifiers.  A long token whose
-log-likelihood ratio clearly favours the first is a secret of no known form.  The
-models are counts, trained from labelled samples: values that the rules found
+before it: one of random strings, one of ordinary identifiers.  A token of 12 or more
+characters whose log-likelihood ratio clearly favours the first is a secret of no known
+form.  The models are counts, trained from labelled samples: values that the rules found
 and strings drawn at random on one side, words and identifiers joined from them
-on the other.
+on the other.  The words come from the corpus and from Python's own manual, so that
+a corpus of few words doesn't make every other word look random.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from pydoc_data.topics import topics as manual
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +27,15 @@ RULES = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
 LEARNED = "random"
-#: Tokens that the models judge: long, with a digit and a letter.
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
-#: Mean log-likelihood ratio for each character from which a token counts as random.
-THRESHOLD = 0.5
+#: Tokens that the models judge: any with a letter, from a length on at which random strings stand out.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
+#: What a word looks like; one that is random must stand out twice as clearly.
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Different texts in the training sample, about, and characters of each.
 SAMPLE_TEXTS = 2_000
 SAMPLE_CHARS = 4_000
+#: How often the manual's words count, so that they suffice where the corpus has few.
+MANUAL_COUNTS = 4
 
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _CODE = np.zeros(256, dtype=np.int64)
@@ -56,9 +60,10 @@ def train(secrets: list[str], words: list[str], seed: int = 3) -> np.ndarray:
     rng = np.random.default_rng(seed)
     sets = [_ALPHABET[:62], _ALPHABET[:64], _ALPHABET[26:62], "0123456789abcdef", _ALPHABET[:26] + _ALPHABET[52:62]]
     drawn = ["".join(rng.choice(list(sets[k % len(sets)]), 40)) for k in range(10_000)]
-    ordinary = [w for w in words if len(w) > 2]
+    known = [w for t in manual.values() for w in re.findall(r"[A-Za-z]+", t)]
+    ordinary = [w for w in words + known * MANUAL_COUNTS if len(w) > 2]
     joined = []
-    for _ in range(10_000 if ordinary else 0):
+    for _ in range(10_000):
         own = [ordinary[k] for k in rng.integers(len(ordinary), size=3)]
         form = rng.integers(4)
         number = str(rng.integers(1, 2030)) if rng.random() < 0.5 else ""
@@ -76,6 +81,16 @@ def fit(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return train([s for s in secrets if len(s) > 2], [w for t in texts for w in re.findall(r"[A-Za-z]+", t)])
 
 
+def looks_random(text: str, start: int, end: int, ratios: np.ndarray) -> bool:
+    """Whether the token at this place is more likely random than ordinary, by a margin that grows with its length."""
+    token = text[start:end]
+    is_word = _WORD.fullmatch(token) is not None
+    if is_word and (text[start - 1 : start].isalpha() or text[end : end + 1].isalpha()):
+        return False  # part of a word with other letters
+    code = _CODE[np.frombuffer(token.encode(), dtype=np.uint8)]
+    return ratios[code[:-2], code[1:-1], code[2:]].sum() > (2 if is_word else 1) * len(token) + 10
+
+
 def find(text: str, ratios: np.ndarray) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of every secret, by start and then kind; ends are exclusive.
 
@@ -91,8 +106,7 @@ def find(text: str, ratios: np.ndarray) -> list[tuple[int, int, str]]:
             reach, at = max(reach, ruled[at][2]), at + 1
         if reach > m.start():
             continue
-        code = _CODE[np.frombuffer(m[0].encode(), dtype=np.uint8)]
-        if ratios[code[:-2], code[1:-1], code[2:]].mean() > THRESHOLD:
+        if looks_random(text, m.start(), m.end(), ratios):
             found.append((m.start(), len(RULES), m.end(), LEARNED))
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from collections import Counter
 from math import exp
 from random import Random
@@ -37,6 +38,23 @@ def test_language_of_held_out_texts(spark):
     assert language_id.fit(docs.limit(0)) is None
 
 
+def test_random_keys_of_any_form_stand_out_from_words(spark):
+    corpus = spark.createDataFrame([("the quick brown fox and its many friends",), (None,)], "text string")
+    ratios = secret_scan.fit(corpus)
+    rng = np.random.default_rng(1)
+    for size, least in ((12, 0.7), (20, 0.93)):
+        for alphabet in (string.ascii_letters + string.digits, string.ascii_letters):  # keys made up for the test
+            keys = ["".join(rng.choice(list(alphabet), size)) for _ in range(300)]
+            found = secret_scan.find(" ".join(keys), ratios)
+            assert len(found) >= least * len(keys) and {k for _, _, k in found} == {secret_scan.LEARNED}
+    ordinary = (
+        "Czechoslovakia's responsibilities, internationalization of max_results_per_page; Schwarzenegger in Massachusetts "
+        "über Bevölkerungsdichte und Wahrscheinlichkeit, getElementById, user_id_12345678, 2026-02-10T11, ------------- "
+        "extraordinairement, HTTP_PROXY_TIMEOUT, docs/reference/index_of_functions, 123456789012345"
+    )
+    assert secret_scan.find(ordinary, ratios) == []
+
+
 def test_secrets_by_rule_and_by_model():
     ratios = secret_scan.train([], "theory of ordinary identifiers and their usual parts".split())
     key = "AKIA" + "Q7" * 9  # all credentials here are made up
