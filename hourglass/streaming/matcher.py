@@ -1,21 +1,47 @@
 """Standing searches: match logged requests against records as they arrive.
 
-The accepted requests are compiled once into predicates; each arriving valid
-record is tested against every request whose hour span holds its hour, and
-the (request, record) hits go to a Parquet file sink.  The file sink's commit
-log and the stream checkpoint make the output exactly-once across stops and
-restarts.  There is no watermark: a late record is matched however late.
+Each micro-batch of arriving records is searched like an index: text requests find
+their candidates by term, so a record is tested only against requests whose words it
+holds.  The hits of a batch go to ``<output>/batch=<id>/`` with dynamic partition
+overwrite, so a replayed batch rewrites exactly its own folder; together with the
+stream checkpoint each hit is emitted once across stops and restarts.  There is no
+watermark: a late record is matched however late.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hourglass.operators.index import analyze
-from hourglass.plans.requests import match
+from hourglass.operators.index import analyze, path_exists
+from hourglass.plans.requests import BATCH, match
 from hourglass.sources import feed
 
+MATCHES_SCHEMA = "request_id long, post_id long, date string"
+
+
+def _match_writer(accepted: list, output: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        docs = analyze(feed.valid_rows(batch)).persist()  # read by each step of the search
+        try:
+            parts = [match(docs, accepted[i : i + BATCH]) for i in range(0, len(accepted), BATCH)]
+            if parts:
+                (
+                    reduce(DataFrame.unionByName, parts)
+                    .withColumn("batch", F.lit(int(batch_id)))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("batch")
+                    .parquet(output)
+                )
+        finally:
+            docs.unpersist()
+
+    return write
+
 
 def start_request_matcher(
     spark: SparkSession,
@@ -31,15 +57,8 @@ def start_request_matcher(
     reader = spark.readStream.schema(feed.POSTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    docs = analyze(feed.valid_rows(reader.parquet(source)))
-    # Each micro-batch is tested row by row: the stream has no postings, and
-    # a streaming plan cannot join the batch tables of term candidates.
-    hits = match(docs, accepted, candidates_by_term=False)
-    writer = (
-        hits.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+    writer = reader.parquet(source).writeStream.foreachBatch(_match_writer(accepted, output)).option(
+        "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -54,4 +73,7 @@ def run_request_matcher(spark: SparkSession, source: str, accepted: list, output
 
 
 def read_matches(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("request_id", "post_id", "date")
+    """All hits so far; none when no batch had any."""
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], MATCHES_SCHEMA)
+    return spark.read.schema(MATCHES_SCHEMA).parquet(output)

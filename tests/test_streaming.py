@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hourglass.operators import index as ix
 from hourglass.sources.feed import POSTS_SCHEMA
-from hourglass.streaming import indexer
+from hourglass.streaming import indexer, matcher
 
 H1 = 1615510800000  # 2021-03-12 01:00 UTC
 
@@ -41,3 +41,20 @@ def test_stop_and_restart(spark, scratch):
     assert got == [(1, "2021-03-12-01"), (2, "2021-03-12-02"), (3, "2021-03-12-01")]
     assert docs.where(F.col("post_id") == 3).first().tokens == ["late"]
     assert os.path.isdir(f"{root}/docs/date=2021-03-12-01")
+
+
+def request(rid, kind, terms, **more):
+    return dict.fromkeys(("must_not", "slop", "in_order", "max_edits", "prefix_length", "min_should", "start_hour", "end_hour")) | {"request_id": rid, "kind": kind, "field": "text", "terms": terms} | more
+
+
+def test_replayed_batch_is_matched_once(spark, scratch):
+    # Records and requests are made up for the test.
+    batch = feed_rows(spark, [(1, "coconut oil", H1, "2021-03-12-01"), (2, "oil, coconut", H1, "2021-03-12-01"), (2, "oil, coconut", H1, "2021-03-12-01"), (3, None, H1, "2021-03-12-02")])
+    accepted = [request(7, "phrase", ["coconut", "oil"], slop=0), request(8, "prefix", ["coc"]), request(9, "all", [], start_hour="2021-03-12-02")]
+    assert matcher.read_matches(spark, f"{scratch}/out").count() == 0
+    write = matcher._match_writer(accepted, f"{scratch}/out")
+    write(batch, 0)
+    write(batch, 0)  # the same micro-batch again, as after a failure
+    write(batch.where("post_id = 1"), 1)
+    found = sorted((r.request_id, r.post_id) for r in matcher.read_matches(spark, f"{scratch}/out").collect())
+    assert found == [(7, 1), (7, 1), (8, 1), (8, 1), (8, 2), (8, 2), (9, 3)]
