@@ -295,3 +295,18 @@ def test_request_log_in_batches_and_large_pages(spark):
     assert len(whole) == 6 * 200 + 6 * 10
     assert [r[1] for r in whole if r[0] == 1] == list(range(1, 201))
     assert [r[2] for r in whole if r[0] == 0] == list(range(2, 32, 3))  # the most occurrences, then the smallest id
+
+
+def test_busy_hour_is_posted_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ix, "SORTED_TOGETHER", 100)
+    texts = [f"b{i} a b{i}" for i in range(60)] * 2
+    ix.write_index(records(spark, [(i, t, H1) for i, t in enumerate(texts)]).drop("date"), scratch)
+    posted = ix.read_postings(spark, scratch)
+    assert posted.select("_metadata.file_path").distinct().count() > 1
+    found = sorted((r.term, r.positions) for r in posted.collect())
+    assert found == sorted([("a", [1])] * 60 + [(f"b{i}", [0, 2]) for i in range(60)])
+    assert [(r.n_doc_terms, r.status) for r in ix.audit(spark, scratch).collect()] == [(120, "ok")]
+    posted.where("term <> 'b7'").unionByName(posted.where("term = 'b8'")).write.partitionBy("date").parquet(f"{scratch}/changed/postings")
+    ix.read_docs(spark, scratch).write.partitionBy("date").parquet(f"{scratch}/changed/docs")
+    ix._save_schema(spark, f"{scratch}/changed", ix.load_schema(spark, scratch))
+    assert [(r.n_postings, r.status) for r in ix.audit(spark, f"{scratch}/changed").collect()] == [(120, "stale")]
