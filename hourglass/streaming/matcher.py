@@ -76,4 +76,4 @@ def read_matches(spark: SparkSession, output: str) -> DataFrame:
     """All hits so far; none when no batch had any."""
     if not path_exists(spark, output):
         return spark.createDataFrame([], MATCHES_SCHEMA)
-    return spark.read.schema(MATCHES_SCHEMA).parquet(output)
+    return spark.read.schema(MATCHES_SCHEMA).parquet(output).select("request_id", "post_id", "date")

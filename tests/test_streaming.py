@@ -56,5 +56,6 @@ def test_replayed_batch_is_matched_once(spark, scratch):
     write(batch, 0)
     write(batch, 0)  # the same micro-batch again, as after a failure
     write(batch.where("post_id = 1"), 1)
+    assert matcher.read_matches(spark, f"{scratch}/out").columns == ["request_id", "post_id", "date"]
     found = sorted((r.request_id, r.post_id) for r in matcher.read_matches(spark, f"{scratch}/out").collect())
     assert found == [(7, 1), (7, 1), (8, 1), (8, 1), (8, 2), (8, 2), (9, 3)]
