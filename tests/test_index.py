@@ -310,3 +310,21 @@ def test_busy_hour_is_posted_by_several_tasks(spark, scratch, monkeypatch):
     ix.read_docs(spark, scratch).write.partitionBy("date").parquet(f"{scratch}/changed/docs")
     ix._save_schema(spark, f"{scratch}/changed", ix.load_schema(spark, scratch))
     assert [(r.n_postings, r.status) for r in ix.audit(spark, f"{scratch}/changed").collect()] == [(120, "stale")]
+
+
+def test_requests_shuffle_no_token_arrays(spark, scratch, capsys):
+    from hourglass.plans import requests as R
+
+    docs = ix.write_index(records(spark, [(1, "red fox runs", H1), (2, "fox red", H1), (3, "fog", H1)]).drop("date"), scratch)
+    asked = {"must_not": None, "slop": 0, "in_order": None, "max_edits": None, "prefix_length": None, "min_should": None, "start_hour": None, "end_hour": None}
+    log = [
+        {"request_id": 1, "kind": "phrase", "field": "text", "terms": ["red", "fox"], **asked},
+        {"request_id": 2, "kind": "prefix", "field": "text", "terms": ["fo"], **asked},
+    ]
+    for columns in (["post_id"], ["post_id", "tokens"]):
+        hits = R.match(docs, log, columns, postings=ix.read_postings(spark, scratch))
+        assert sorted((r.request_id, r.post_id) for r in hits.collect()) == [(1, 1), (2, 1), (2, 2), (2, 3)]
+        hits.explain("formatted")
+        shuffles = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part]
+        assert shuffles and not any("tokens#" in part for part in shuffles)
+    assert {tuple(r.tokens) for r in hits.collect()} == {("red", "fox", "runs"), ("fox", "red"), ("fog",)}
