@@ -328,3 +328,11 @@ def test_requests_shuffle_no_token_arrays(spark, scratch, capsys):
         shuffles = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part]
         assert shuffles and not any("tokens#" in part for part in shuffles)
     assert {tuple(r.tokens) for r in hits.collect()} == {("red", "fox", "runs"), ("fox", "red"), ("fog",)}
+
+
+def test_no_task_gets_more_postings_than_it_can_sort(monkeypatch):
+    monkeypatch.setattr(ix, "SORTED_TOGETHER", 100)
+    lengths = {"a": 30, "b": 60, "c": 20, "d": 250, "e": 90, "f": 10}
+    shares, tasks = ix._shares(lengths, 2)
+    assert shares == [("a", 0, 1), ("b", 0, 1), ("c", 1, 1), ("d", 2, 3), ("e", 5, 1), ("f", 5, 1)] and tasks == 6
+    assert ix._shares({}, 2) == ([], 1)
