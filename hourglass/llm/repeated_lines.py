@@ -134,7 +134,8 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int =
     # Flags up to a text's last dropped line, so that each line finds its own in one step.
     places = dropped.groupBy("id", "same").agg(F.sort_array(F.collect_set("place")).alias("places"))
     flags = F.expr("flatten(transform(places, (p, i) -> concat(array_repeat(false, p - if(i = 0, 0, places[i - 1] + 1)), array(true))))")
-    marked = texts.join(places.select("id", "same", flags.alias("flags")), ["id", "same"], "left")
+    # A merge join at every size, so that the room its shuffle takes grows in proportion to the texts.
+    marked = texts.join(places.select("id", "same", flags.alias("flags")).hint("merge"), ["id", "same"], "left")
     kept = marked.select("own_id", "flags", F.split("text", "\n").alias("lines")).select(
         F.col("own_id").alias(id_col),
         F.size("lines").cast("long").alias("n_lines"),

@@ -48,6 +48,15 @@ def test_kept_lines_equal_the_rule(spark, min_docs):
     assert got == want and sum(r[2] for r in _expected(rows, 40, min_docs)) > 100
 
 
+def test_texts_meet_their_dropped_lines_the_same_way_at_every_size(spark):
+    docs = spark.createDataFrame(_rows(), "doc_id long, text string")
+    found = without_repeated_lines(docs)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    outer = [line for line in plan.splitlines() if "LeftOuter" in line]
+    assert outer and all("SortMergeJoin" in line for line in outer)
+
+
 def test_an_empty_table_gives_no_rows_and_no_table_is_left_behind(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run_")]
