@@ -336,3 +336,19 @@ def test_no_task_gets_more_postings_than_it_can_sort(monkeypatch):
     shares, tasks = ix._shares(lengths, 2)
     assert shares == [("a", 0, 1), ("b", 0, 1), ("c", 1, 1), ("d", 2, 3), ("e", 5, 1), ("f", 5, 1)] and tasks == 6
     assert ix._shares({}, 2) == ([], 1)
+
+
+def test_appended_postings_of_an_hour_go_to_one_file(spark, scratch):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    old = {k: spark.conf.get(k) for k in settings}
+    rows = [(i, f"word{i}", H1 + i % 2 * 3600000) for i in range(80)]
+    ix.write_index(records(spark, rows[:40]).drop("date"), scratch)
+    for k, v in settings.items():  # as for an hour with many records
+        spark.conf.set(k, v)
+    try:
+        ix.write_index(records(spark, rows[20:]).drop("date"), scratch)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    files = ix.read_postings(spark, scratch).groupBy("date").agg(F.countDistinct("_metadata.file_path").alias("n"), F.count("*").alias("terms"))
+    assert sorted((r.n, r.terms) for r in files.collect()) == [(2, 40), (2, 40)]
